@@ -58,8 +58,8 @@ def _check(feed: Feed) -> None:
 
 def cut_by_bbox(feed: Feed, box: BBox | str, reuse: Reuse = no_reuse, with_parents: bool = False) -> Cut:
     """Keep trips calling at a stop inside ``box``, whole, and all they need."""
-    _check(feed)
     box = BBox.parse(box) if isinstance(box, str) else box
+    _check(feed)
     sets: dict[str, DataFrame] = {}
     tables: dict[str, DataFrame] = {}
     in_box = reuse("stops_in_box", stops_in_box(feed["stops"], box))
@@ -78,8 +78,8 @@ def cut_by_bbox(feed: Feed, box: BBox | str, reuse: Reuse = no_reuse, with_paren
 
 def cut_by_date(feed: Feed, start: str, end: str, reuse: Reuse = no_reuse, with_parents: bool = False) -> Cut:
     """Keep the services of the window ``start..end`` (YYYYMMDD, inclusive) and all they need."""
-    _check(feed)
     window = DateWindow.parse(start, end)
+    _check(feed)
     sets: dict[str, DataFrame] = {}
     tables: dict[str, DataFrame] = {}
     services = reuse("services", services_in_window(feed["calendar"], feed["calendar_dates"], window))
@@ -95,8 +95,8 @@ def cut_by_date(feed: Feed, start: str, end: str, reuse: Reuse = no_reuse, with_
 
 def cut_by_agency(feed: Feed, agencies, reuse: Reuse = no_reuse, with_parents: bool = False) -> Cut:
     """Keep the routes of the chosen agencies, their trips and all those need."""
-    _check(feed)
     chosen = agency_set(agencies)
+    _check(feed)
     sets: dict[str, DataFrame] = {}
     tables: dict[str, DataFrame] = {}
     routes = routes_of_agencies(feed["routes"], chosen)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark import StorageLevel
@@ -11,12 +12,24 @@ from .errors import ParameterError
 
 
 def checkpoint_dir(spark: SparkSession) -> str | None:
-    """The shared checkpoint folder the cluster names, or ``None`` if unset."""
-    jdir = spark.sparkContext._jsc.sc().getCheckpointDir()
+    """The shared checkpoint folder the cluster names.
+
+    Read from the session. Only a local-mode session without one (a single
+    machine, where a local folder is shared by construction) gets a fresh
+    temporary folder; on a cluster an unset folder stays unset.
+    """
+    sc = spark.sparkContext
+    jdir = sc._jsc.sc().getCheckpointDir()
     if jdir.isDefined():
         return jdir.get()
     value = spark.conf.get("spark.checkpoint.dir", None)
-    return value or None
+    if value:
+        sc.setCheckpointDir(value)
+        return sc._jsc.sc().getCheckpointDir().get()
+    if sc.master.startswith("local"):
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="transitslice-"))
+        return sc._jsc.sc().getCheckpointDir().get()
+    return None
 
 
 def work_dir(spark: SparkSession, purpose: str) -> str:
