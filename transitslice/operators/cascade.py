@@ -27,7 +27,7 @@ def no_reuse(name: str, df: DataFrame) -> DataFrame:
 def upper(feed: Feed, trips: DataFrame, tables: dict[str, DataFrame], sets: dict[str, DataFrame],
           reuse: Reuse = no_reuse) -> None:
     """Routes, agencies and shapes named by the kept ``trips``."""
-    route_ids = reuse("routes", ids(trips, "route_id"))
+    route_ids = ids(trips, "route_id")
     routes = keep_in(feed["routes"], "route_id", route_ids)
     sets["routes"] = route_ids
     tables["routes"] = routes
@@ -41,7 +41,7 @@ def upper(feed: Feed, trips: DataFrame, tables: dict[str, DataFrame], sets: dict
         sets["agencies"] = ids(feed["agency"], "agency_id")
     shapes = feed.optional("shapes")
     if shapes is not None:
-        shape_ids = reuse("shapes", ids(trips, "shape_id"))
+        shape_ids = ids(trips, "shape_id")
         sets["shapes"] = shape_ids
         tables["shapes"] = keep_in(shapes, "shape_id", shape_ids)
 
@@ -71,7 +71,7 @@ def lower(feed: Feed, services: DataFrame, trip_ids: DataFrame, tables: dict[str
         tables["frequencies"] = keep_in(frequencies, "trip_id", trip_ids)
     stop_times = reuse("stop_times", keep_in(feed["stop_times"], "trip_id", trip_ids))
     tables["stop_times"] = stop_times
-    stop_ids = reuse("stops", ids(stop_times, "stop_id"))
+    stop_ids = ids(stop_times, "stop_id")
     sets["stops"] = stop_ids
     if with_parents:
         tables["stops"] = stops_with_parents(feed["stops"], stop_ids)

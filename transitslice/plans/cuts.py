@@ -66,9 +66,9 @@ def cut_by_bbox(feed: Feed, box: BBox | str, reuse: Reuse = no_reuse, with_paren
     sets["stops_in_box"] = in_box
     seeds = reuse("seed_trips", seed_trips(feed["stop_times"], in_box))
     sets["seed_trips"] = seeds
-    trips = keep_in(feed["trips"], "trip_id", seeds)
+    trips = reuse("trips_rows", keep_in(feed["trips"], "trip_id", seeds))
     tables["trips"] = trips
-    services = reuse("services", ids(trips, "service_id"))
+    services = ids(trips, "service_id")
     sets["services"] = services
     upper(feed, trips, tables, sets, reuse)
     lower(feed, services, seeds, tables, sets, reuse, with_parents)
@@ -84,9 +84,9 @@ def cut_by_date(feed: Feed, start: str, end: str, reuse: Reuse = no_reuse, with_
     tables: dict[str, DataFrame] = {}
     services = reuse("services", services_in_window(feed["calendar"], feed["calendar_dates"], window))
     sets["services"] = services
-    trips = keep_in(feed["trips"], "service_id", services)
+    trips = reuse("trips_rows", keep_in(feed["trips"], "service_id", services))
     tables["trips"] = trips
-    trip_ids = reuse("trips", ids(trips, "trip_id"))
+    trip_ids = ids(trips, "trip_id")
     sets["trips"] = trip_ids
     upper(feed, trips, tables, sets, reuse)
     lower(feed, services, trip_ids, tables, sets, reuse, with_parents)
@@ -100,20 +100,20 @@ def cut_by_agency(feed: Feed, agencies, reuse: Reuse = no_reuse, with_parents: b
     sets: dict[str, DataFrame] = {}
     tables: dict[str, DataFrame] = {}
     routes = routes_of_agencies(feed["routes"], chosen)
-    route_ids = reuse("routes", ids(routes, "route_id"))
+    route_ids = ids(routes, "route_id")
     sets["routes"] = route_ids
     tables["routes"] = routes
     tables["agency"] = feed["agency"].where(feed["agency"]["agency_id"].isin(chosen))
     sets["agencies"] = ids(tables["agency"], "agency_id")
-    trips = keep_in(feed["trips"], "route_id", route_ids)
+    trips = reuse("trips_rows", keep_in(feed["trips"], "route_id", route_ids))
     tables["trips"] = trips
-    trip_ids = reuse("trips", ids(trips, "trip_id"))
+    trip_ids = ids(trips, "trip_id")
     sets["trips"] = trip_ids
-    services = reuse("services", ids(trips, "service_id"))
+    services = ids(trips, "service_id")
     sets["services"] = services
     shapes = feed.optional("shapes")
     if shapes is not None:
-        shape_ids = reuse("shapes", ids(trips, "shape_id"))
+        shape_ids = ids(trips, "shape_id")
         sets["shapes"] = shape_ids
         tables["shapes"] = keep_in(shapes, "shape_id", shape_ids)
     lower(feed, services, trip_ids, tables, sets, reuse, with_parents)

@@ -23,6 +23,7 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame, SparkSession
 
 from ..feed import Feed
+from ..operators.reports import cut_counts
 from ..schema import WRITE_ORDER
 from ..session import keep
 from ..sources import fs
@@ -90,21 +91,22 @@ def run_cut(spark: SparkSession, make_cut: Callable[[Keeper], Cut], output: str,
     """Build a cut with persisted shared sets, write it, log its counts, return the manifest.
 
     Shapes are not written when the cut keeps no shape id; every other table
-    the input holds is written, also when empty.
+    the input holds is written, also when empty. The logged counts (and the
+    shape check) come from one small aggregate over the cached sets.
     """
     check_output(spark, output, inputs)
     keeper = Keeper()
     try:
         cut = make_cut(keeper)
-        counts = keeper.materialise()
-        if count_kinds:
-            for kind, name in count_kinds:
-                n = counts.get(name)
-                if n is None:
-                    n = cut.sets[name].count()
-                log.info("%s: %d", kind, n)
+        keeper.materialise()
+        kinds = list(count_kinds or [])
+        if "shapes" in cut.sets:
+            kinds.append(("shape ids", "shapes"))
+        counts = {r["kind"]: r["ids"] for r in cut_counts(cut.sets, kinds).collect()} if kinds else {}
+        for kind, _ in count_kinds or []:
+            log.info("%s: %d", kind, counts[kind])
         tables = {r: cut.feed[r] for r in cut.written_roles()}
-        if "shapes" in tables and counts.get("shapes") == 0:
+        if "shapes" in tables and counts.get("shape ids") == 0:
             del tables["shapes"]
         rows = write_tables(tables, output, single_part, parallel)
     finally:

@@ -53,7 +53,7 @@ def keep(df: DataFrame) -> DataFrame:
     Memory first, spilling to disk; blocks lost with an executor are rebuilt
     from the (short) lineage of scans and semi-joins they came from.
     """
-    return df.persist(StorageLevel.MEMORY_AND_DISK)
+    return df.persist(StorageLevel.MEMORY_AND_DISK_DESER)
 
 
 def broadcast_limit(spark: SparkSession) -> int:
