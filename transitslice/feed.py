@@ -28,6 +28,9 @@ class Feed(Mapping[str, DataFrame]):
         except KeyError:
             raise TableNotFoundError(role) from None
 
+    def __contains__(self, role: object) -> bool:
+        return role in self.tables
+
     def __iter__(self) -> Iterator[str]:
         return iter(self.tables)
 
