@@ -123,3 +123,18 @@ def test_missing_required_table_is_named(tiny):
     with pytest.raises(FeedIncompleteError) as err:
         cut_by_bbox(smaller, BOX)
     assert err.value.missing == ["agency", "calendar"]
+
+
+def test_feed_collection_cuts_each_feed_alone(spark, tiny):
+    from pyspark.sql import functions as F
+
+    from transitslice.feed import Feed
+
+    other = tiny.replace(stops=tiny["stops"].withColumn("stop_lon", F.col("stop_lon") + 10))
+    both = Feed({r: tiny[r].select(F.lit("x").alias("feed_id"), "*").unionByName(
+        other[r].select(F.lit("y").alias("feed_id"), "*")) for r in tiny.roles()}, ("feed_id",))
+    cut = cut_by_bbox(both, BOX)
+    for name, single in (("x", cut_by_bbox(tiny, BOX)), ("y", cut_by_bbox(other, BOX))):
+        for role in single.feed.roles():
+            mine = cut.table(role).where(F.col("feed_id") == name).drop("feed_id")
+            assert sorted(map(str, mine.collect())) == sorted(map(str, single.table(role).collect())), (name, role)

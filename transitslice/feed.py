@@ -21,6 +21,9 @@ class Feed(Mapping[str, DataFrame]):
     """
 
     tables: Mapping[str, DataFrame] = field(default_factory=dict)
+    # Columns that tell feeds of a collection apart (e.g. ``feed_id``); ids
+    # are matched within them.
+    scope: tuple[str, ...] = ()
 
     def __getitem__(self, role: str) -> DataFrame:
         try:
@@ -59,7 +62,7 @@ class Feed(Mapping[str, DataFrame]):
                 merged.pop(role, None)
             else:
                 merged[role] = df
-        return Feed(merged)
+        return Feed(merged, self.scope)
 
     def roles(self) -> list[str]:
         """Roles held, in the canonical role order, unknown roles last."""

@@ -27,33 +27,34 @@ def no_reuse(name: str, df: DataFrame) -> DataFrame:
 def upper(feed: Feed, trips: DataFrame, tables: dict[str, DataFrame], sets: dict[str, DataFrame],
           reuse: Reuse = no_reuse) -> None:
     """Routes, agencies and shapes named by the kept ``trips``."""
-    route_ids = ids(trips, "route_id")
-    routes = keep_in(feed["routes"], "route_id", route_ids)
+    sc = feed.scope
+    route_ids = ids(trips, "route_id", scope=sc)
+    routes = keep_in(feed["routes"], "route_id", route_ids, sc)
     sets["routes"] = route_ids
     tables["routes"] = routes
     if "agency_id" in routes.columns:
-        agency_ids = ids(routes, "agency_id")
+        agency_ids = ids(routes, "agency_id", scope=sc)
         sets["agencies"] = agency_ids
-        tables["agency"] = keep_in(feed["agency"], "agency_id", agency_ids)
+        tables["agency"] = keep_in(feed["agency"], "agency_id", agency_ids, sc)
     else:
         # A feed of one agency may leave agency_id out of routes: keep the agency.
         tables["agency"] = feed["agency"]
-        sets["agencies"] = ids(feed["agency"], "agency_id")
+        sets["agencies"] = ids(feed["agency"], "agency_id", scope=sc)
     shapes = feed.optional("shapes")
     if shapes is not None:
-        shape_ids = ids(trips, "shape_id")
+        shape_ids = ids(trips, "shape_id", scope=sc)
         sets["shapes"] = shape_ids
-        tables["shapes"] = keep_in(shapes, "shape_id", shape_ids)
+        tables["shapes"] = keep_in(shapes, "shape_id", shape_ids, sc)
 
 
-def stops_with_parents(stops: DataFrame, stop_ids: DataFrame) -> DataFrame:
+def stops_with_parents(stops: DataFrame, stop_ids: DataFrame, scope: tuple[str, ...] = ()) -> DataFrame:
     """Stops of ``stop_ids`` plus the parent stations they name (one level).
 
     Parent ids naming no stop add nothing; a stop that is both kept and a
     parent comes out once per input row, as any semi-join result.
     """
-    parents = ids(keep_in(stops, "stop_id", stop_ids), "parent_station", alias="stop_id")
-    return keep_in(stops, "stop_id", union_ids(stop_ids, parents))
+    parents = ids(keep_in(stops, "stop_id", stop_ids, scope), "parent_station", alias="stop_id", scope=scope)
+    return keep_in(stops, "stop_id", union_ids(stop_ids, parents), scope)
 
 
 def lower(feed: Feed, services: DataFrame, trip_ids: DataFrame, tables: dict[str, DataFrame],
@@ -64,20 +65,21 @@ def lower(feed: Feed, services: DataFrame, trip_ids: DataFrame, tables: dict[str
     kept stops, so that ``parent_station`` resolves in the cut feed; transfers
     still follow the stops called at.
     """
-    tables["calendar"] = keep_in(feed["calendar"], "service_id", services)
-    tables["calendar_dates"] = keep_in(feed["calendar_dates"], "service_id", services)
+    sc = feed.scope
+    tables["calendar"] = keep_in(feed["calendar"], "service_id", services, sc)
+    tables["calendar_dates"] = keep_in(feed["calendar_dates"], "service_id", services, sc)
     frequencies = feed.optional("frequencies")
     if frequencies is not None:
-        tables["frequencies"] = keep_in(frequencies, "trip_id", trip_ids)
-    stop_times = reuse("stop_times", keep_in(feed["stop_times"], "trip_id", trip_ids))
+        tables["frequencies"] = keep_in(frequencies, "trip_id", trip_ids, sc)
+    stop_times = reuse("stop_times", keep_in(feed["stop_times"], "trip_id", trip_ids, sc))
     tables["stop_times"] = stop_times
-    stop_ids = ids(stop_times, "stop_id")
+    stop_ids = ids(stop_times, "stop_id", scope=sc)
     sets["stops"] = stop_ids
     if with_parents:
-        tables["stops"] = stops_with_parents(feed["stops"], stop_ids)
+        tables["stops"] = stops_with_parents(feed["stops"], stop_ids, sc)
     else:
-        tables["stops"] = keep_in(feed["stops"], "stop_id", stop_ids)
+        tables["stops"] = keep_in(feed["stops"], "stop_id", stop_ids, sc)
     transfers = feed.optional("transfers")
     if transfers is not None:
-        tables["transfers"] = keep_both_in(transfers, "from_stop_id", "to_stop_id", stop_ids)
+        tables["transfers"] = keep_both_in(transfers, "from_stop_id", "to_stop_id", stop_ids, sc)
     tables["feed_info"] = feed["feed_info"]

@@ -13,17 +13,17 @@ from ..functions.geo import BBox
 from .semijoin import ids, keep_in, union_ids
 
 
-def stops_in_box(stops: DataFrame, box: BBox) -> DataFrame:
+def stops_in_box(stops: DataFrame, box: BBox, scope: tuple[str, ...] = ()) -> DataFrame:
     """Distinct ``stop_id`` of stops whose own coordinates lie in the box.
 
     The range test reaches a Parquet scan as pushed filters, so row groups
     whose coordinate statistics miss the box are never read.
     """
     inside = stops.where(box.contains("stop_lat", "stop_lon"))
-    return ids(inside, "stop_id")
+    return ids(inside, "stop_id", scope=scope)
 
 
-def seed_trips(stop_times: DataFrame, stop_ids: DataFrame) -> DataFrame:
+def seed_trips(stop_times: DataFrame, stop_ids: DataFrame, scope: tuple[str, ...] = ()) -> DataFrame:
     """Distinct non-null ``trip_id`` of stop_times calling at one of ``stop_ids``.
 
     Trips missing from trips are included. Only two columns of stop_times are
@@ -31,8 +31,8 @@ def seed_trips(stop_times: DataFrame, stop_ids: DataFrame) -> DataFrame:
     largest table of the feed is scanned once without a shuffle; the distinct
     is combined map-side before its (trip-keyed, unskewed) shuffle.
     """
-    calls = keep_in(stop_times.select("trip_id", "stop_id"), "stop_id", stop_ids)
-    return ids(calls, "trip_id")
+    calls = keep_in(stop_times.select(*scope, "trip_id", "stop_id"), "stop_id", stop_ids, scope)
+    return ids(calls, "trip_id", scope=scope)
 
 
 def calendar_in_window(calendar: DataFrame, window: DateWindow) -> DataFrame:
@@ -46,12 +46,14 @@ def calendar_dates_in_window(calendar_dates: DataFrame, window: DateWindow) -> D
 
 
 def services_in_window(
-    calendar: DataFrame | None, calendar_dates: DataFrame | None, window: DateWindow
+    calendar: DataFrame | None, calendar_dates: DataFrame | None, window: DateWindow,
+    scope: tuple[str, ...] = (),
 ) -> DataFrame:
     """Services active by calendar containment or by an exception in the window."""
-    from_calendar = ids(calendar_in_window(calendar, window), "service_id") if calendar is not None else None
+    from_calendar = (ids(calendar_in_window(calendar, window), "service_id", scope=scope)
+                     if calendar is not None else None)
     from_dates = (
-        ids(calendar_dates_in_window(calendar_dates, window), "service_id")
+        ids(calendar_dates_in_window(calendar_dates, window), "service_id", scope=scope)
         if calendar_dates is not None
         else None
     )

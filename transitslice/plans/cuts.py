@@ -62,18 +62,19 @@ def cut_by_bbox(feed: Feed, box: BBox | str, reuse: Reuse = no_reuse, with_paren
     _check(feed)
     sets: dict[str, DataFrame] = {}
     tables: dict[str, DataFrame] = {}
-    in_box = reuse("stops_in_box", stops_in_box(feed["stops"], box))
+    sc = feed.scope
+    in_box = reuse("stops_in_box", stops_in_box(feed["stops"], box, sc))
     sets["stops_in_box"] = in_box
-    seeds = reuse("seed_trips", seed_trips(feed["stop_times"], in_box))
+    seeds = reuse("seed_trips", seed_trips(feed["stop_times"], in_box, sc))
     sets["seed_trips"] = seeds
-    trips = reuse("trips_rows", keep_in(feed["trips"], "trip_id", seeds))
+    trips = reuse("trips_rows", keep_in(feed["trips"], "trip_id", seeds, sc))
     tables["trips"] = trips
-    services = ids(trips, "service_id")
+    services = ids(trips, "service_id", scope=sc)
     sets["services"] = services
     upper(feed, trips, tables, sets, reuse)
     lower(feed, services, seeds, tables, sets, reuse, with_parents)
     sets["trips"] = seeds
-    return Cut(Feed(tables), sets)
+    return Cut(Feed(tables, feed.scope), sets)
 
 
 def cut_by_date(feed: Feed, start: str, end: str, reuse: Reuse = no_reuse, with_parents: bool = False) -> Cut:
@@ -82,15 +83,16 @@ def cut_by_date(feed: Feed, start: str, end: str, reuse: Reuse = no_reuse, with_
     _check(feed)
     sets: dict[str, DataFrame] = {}
     tables: dict[str, DataFrame] = {}
-    services = reuse("services", services_in_window(feed["calendar"], feed["calendar_dates"], window))
+    sc = feed.scope
+    services = reuse("services", services_in_window(feed["calendar"], feed["calendar_dates"], window, sc))
     sets["services"] = services
-    trips = reuse("trips_rows", keep_in(feed["trips"], "service_id", services))
+    trips = reuse("trips_rows", keep_in(feed["trips"], "service_id", services, sc))
     tables["trips"] = trips
-    trip_ids = ids(trips, "trip_id")
+    trip_ids = ids(trips, "trip_id", scope=sc)
     sets["trips"] = trip_ids
     upper(feed, trips, tables, sets, reuse)
     lower(feed, services, trip_ids, tables, sets, reuse, with_parents)
-    return Cut(Feed(tables), sets)
+    return Cut(Feed(tables, feed.scope), sets)
 
 
 def cut_by_agency(feed: Feed, agencies, reuse: Reuse = no_reuse, with_parents: bool = False) -> Cut:
@@ -99,25 +101,26 @@ def cut_by_agency(feed: Feed, agencies, reuse: Reuse = no_reuse, with_parents: b
     _check(feed)
     sets: dict[str, DataFrame] = {}
     tables: dict[str, DataFrame] = {}
+    sc = feed.scope
     routes = routes_of_agencies(feed["routes"], chosen)
-    route_ids = ids(routes, "route_id")
+    route_ids = ids(routes, "route_id", scope=sc)
     sets["routes"] = route_ids
     tables["routes"] = routes
     tables["agency"] = feed["agency"].where(feed["agency"]["agency_id"].isin(chosen))
-    sets["agencies"] = ids(tables["agency"], "agency_id")
-    trips = reuse("trips_rows", keep_in(feed["trips"], "route_id", route_ids))
+    sets["agencies"] = ids(tables["agency"], "agency_id", scope=sc)
+    trips = reuse("trips_rows", keep_in(feed["trips"], "route_id", route_ids, sc))
     tables["trips"] = trips
-    trip_ids = ids(trips, "trip_id")
+    trip_ids = ids(trips, "trip_id", scope=sc)
     sets["trips"] = trip_ids
-    services = ids(trips, "service_id")
+    services = ids(trips, "service_id", scope=sc)
     sets["services"] = services
     shapes = feed.optional("shapes")
     if shapes is not None:
-        shape_ids = ids(trips, "shape_id")
+        shape_ids = ids(trips, "shape_id", scope=sc)
         sets["shapes"] = shape_ids
-        tables["shapes"] = keep_in(shapes, "shape_id", shape_ids)
+        tables["shapes"] = keep_in(shapes, "shape_id", shape_ids, sc)
     lower(feed, services, trip_ids, tables, sets, reuse, with_parents)
-    return Cut(Feed(tables), sets)
+    return Cut(Feed(tables, feed.scope), sets)
 
 
 def cut_bbox_then_date(feed: Feed, box: BBox | str, start: str, end: str, reuse: Reuse = no_reuse,

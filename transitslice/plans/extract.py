@@ -81,7 +81,7 @@ def write_feed(spark: SparkSession, feed: Feed, output: str, inputs: tuple[str,
                single_part: bool = False, parallel: int = 4) -> DataFrame:
     """Write every table of ``feed`` as CSV under ``output``; return the manifest."""
     check_output(spark, output, inputs)
-    rows = write_tables({r: feed[r] for r in feed.roles()}, output, single_part, parallel)
+    rows = write_tables({r: feed[r] for r in feed.roles()}, output, single_part, parallel, feed.scope)
     return manifest(spark, rows)
 
 
@@ -108,7 +108,8 @@ def run_cut(spark: SparkSession, make_cut: Callable[[Keeper], Cut], output: str,
         tables = {r: cut.feed[r] for r in cut.written_roles()}
         if "shapes" in tables and counts.get("shape ids") == 0:
             del tables["shapes"]
-        rows = write_tables(tables, output, single_part, parallel)
+        # A collection of feeds is written one sub-folder per feed: <table>.txt/feed_id=<id>/
+        rows = write_tables(tables, output, single_part, parallel, cut.feed.scope)
     finally:
         keeper.release()
     return manifest(spark, rows)
