@@ -5,6 +5,10 @@ those routes and their shapes; ``lower`` keeps calendars of the kept services
 and stop_times, frequencies, stops and transfers of the kept trip ids. All
 steps are membership filters, so the cut feed is a set of lazy plans that
 share their id sets.
+
+``reuse`` is applied to id sets only (one id column, distinct), never to
+kept rows: a wide cut keeps a large share of the biggest tables, and scanning
+the few columns an id set needs is cheaper than caching those rows.
 """
 
 from __future__ import annotations
@@ -28,7 +32,7 @@ def upper(feed: Feed, trips: DataFrame, tables: dict[str, DataFrame], sets: dict
           reuse: Reuse = no_reuse) -> None:
     """Routes, agencies and shapes named by the kept ``trips``."""
     sc = feed.scope
-    route_ids = ids(trips, "route_id", scope=sc)
+    route_ids = reuse("routes", ids(trips, "route_id", scope=sc))
     routes = keep_in(feed["routes"], "route_id", route_ids, sc)
     sets["routes"] = route_ids
     tables["routes"] = routes
@@ -42,7 +46,7 @@ def upper(feed: Feed, trips: DataFrame, tables: dict[str, DataFrame], sets: dict
         sets["agencies"] = ids(feed["agency"], "agency_id", scope=sc)
     shapes = feed.optional("shapes")
     if shapes is not None:
-        shape_ids = ids(trips, "shape_id", scope=sc)
+        shape_ids = reuse("shapes", ids(trips, "shape_id", scope=sc))
         sets["shapes"] = shape_ids
         tables["shapes"] = keep_in(shapes, "shape_id", shape_ids, sc)
 
@@ -71,9 +75,10 @@ def lower(feed: Feed, services: DataFrame, trip_ids: DataFrame, tables: dict[str
     frequencies = feed.optional("frequencies")
     if frequencies is not None:
         tables["frequencies"] = keep_in(frequencies, "trip_id", trip_ids, sc)
-    stop_times = reuse("stop_times", keep_in(feed["stop_times"], "trip_id", trip_ids, sc))
+    stop_times = keep_in(feed["stop_times"], "trip_id", trip_ids, sc)
     tables["stop_times"] = stop_times
-    stop_ids = ids(stop_times, "stop_id", scope=sc)
+    # Only (trip_id, stop_id) of stop_times are read for this set.
+    stop_ids = reuse("stops", ids(stop_times, "stop_id", scope=sc))
     sets["stops"] = stop_ids
     if with_parents:
         tables["stops"] = stops_with_parents(feed["stops"], stop_ids, sc)

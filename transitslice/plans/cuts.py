@@ -67,9 +67,9 @@ def cut_by_bbox(feed: Feed, box: BBox | str, reuse: Reuse = no_reuse, with_paren
     sets["stops_in_box"] = in_box
     seeds = reuse("seed_trips", seed_trips(feed["stop_times"], in_box, sc))
     sets["seed_trips"] = seeds
-    trips = reuse("trips_rows", keep_in(feed["trips"], "trip_id", seeds, sc))
+    trips = keep_in(feed["trips"], "trip_id", seeds, sc)
     tables["trips"] = trips
-    services = ids(trips, "service_id", scope=sc)
+    services = reuse("services", ids(trips, "service_id", scope=sc))
     sets["services"] = services
     upper(feed, trips, tables, sets, reuse)
     lower(feed, services, seeds, tables, sets, reuse, with_parents)
@@ -86,9 +86,9 @@ def cut_by_date(feed: Feed, start: str, end: str, reuse: Reuse = no_reuse, with_
     sc = feed.scope
     services = reuse("services", services_in_window(feed["calendar"], feed["calendar_dates"], window, sc))
     sets["services"] = services
-    trips = reuse("trips_rows", keep_in(feed["trips"], "service_id", services, sc))
+    trips = keep_in(feed["trips"], "service_id", services, sc)
     tables["trips"] = trips
-    trip_ids = ids(trips, "trip_id", scope=sc)
+    trip_ids = reuse("trips", ids(trips, "trip_id", scope=sc))
     sets["trips"] = trip_ids
     upper(feed, trips, tables, sets, reuse)
     lower(feed, services, trip_ids, tables, sets, reuse, with_parents)
@@ -103,20 +103,20 @@ def cut_by_agency(feed: Feed, agencies, reuse: Reuse = no_reuse, with_parents: b
     tables: dict[str, DataFrame] = {}
     sc = feed.scope
     routes = routes_of_agencies(feed["routes"], chosen)
-    route_ids = ids(routes, "route_id", scope=sc)
+    route_ids = reuse("routes", ids(routes, "route_id", scope=sc))
     sets["routes"] = route_ids
     tables["routes"] = routes
     tables["agency"] = feed["agency"].where(feed["agency"]["agency_id"].isin(chosen))
     sets["agencies"] = ids(tables["agency"], "agency_id", scope=sc)
-    trips = reuse("trips_rows", keep_in(feed["trips"], "route_id", route_ids, sc))
+    trips = keep_in(feed["trips"], "route_id", route_ids, sc)
     tables["trips"] = trips
-    trip_ids = ids(trips, "trip_id", scope=sc)
+    trip_ids = reuse("trips", ids(trips, "trip_id", scope=sc))
     sets["trips"] = trip_ids
-    services = ids(trips, "service_id", scope=sc)
+    services = reuse("services", ids(trips, "service_id", scope=sc))
     sets["services"] = services
     shapes = feed.optional("shapes")
     if shapes is not None:
-        shape_ids = ids(trips, "shape_id", scope=sc)
+        shape_ids = reuse("shapes", ids(trips, "shape_id", scope=sc))
         sets["shapes"] = shape_ids
         tables["shapes"] = keep_in(shapes, "shape_id", shape_ids, sc)
     lower(feed, services, trip_ids, tables, sets, reuse, with_parents)

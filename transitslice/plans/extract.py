@@ -46,12 +46,17 @@ class Keeper:
         self.kept[f"{name}#{len(self.kept)}"] = kept
         return kept
 
-    def materialise(self) -> dict[str, int]:
-        """Count every kept set in the order it was defined (dependencies first)."""
-        counts: dict[str, int] = {}
-        for name, df in self.kept.items():
-            counts[name.split("#")[0]] = df.count()
-        return counts
+    def materialise(self, parallel: int = 4) -> dict[str, int]:
+        """Count (and so cache) every kept set; return the counts.
+
+        The counts run as concurrent jobs. A set built on another kept set
+        reads that set's cached blocks (a block is computed once, other tasks
+        wait for it), and adaptive execution treats a cached scan as a query
+        stage, so joins against it are planned with its real size.
+        """
+        with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
+            done = list(pool.map(lambda item: (item[0].split("#")[0], item[1].count()), self.kept.items()))
+        return dict(done)
 
     def release(self) -> None:
         for df in self.kept.values():
@@ -98,7 +103,7 @@ def run_cut(spark: SparkSession, make_cut: Callable[[Keeper], Cut], output: str,
     keeper = Keeper()
     try:
         cut = make_cut(keeper)
-        keeper.materialise()
+        keeper.materialise(parallel)
         kinds = list(count_kinds or [])
         if "shapes" in cut.sets:
             kinds.append(("shape ids", "shapes"))

@@ -6,6 +6,8 @@ statistics that let range filters (boxes, date windows) skip row groups.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 
 from ..feed import Feed
@@ -14,13 +16,16 @@ from . import fs
 
 
 def read_feed_parquet(spark: SparkSession, folder: str, roles: tuple[str, ...] = ROLES) -> Feed:
-    """Open the tables of ``roles`` found in ``folder``; absent ones are left out."""
-    tables: dict[str, DataFrame] = {}
+    """Open the tables of ``roles`` found in ``folder``; absent ones are left out.
+
+    Tables are opened concurrently (each open reads a Parquet footer on the
+    driver to learn the schema).
+    """
     present = set(fs.list_names(spark, folder))
-    for role in roles:
-        name = f"{role}.parquet"
-        if name in present:
-            tables[role] = spark.read.parquet(fs.join(folder, name))
+    wanted = [role for role in roles if f"{role}.parquet" in present]
+    with ThreadPoolExecutor(max_workers=min(8, max(1, len(wanted)))) as pool:
+        opened = pool.map(lambda role: (role, spark.read.parquet(fs.join(folder, f"{role}.parquet"))), wanted)
+        tables: dict[str, DataFrame] = dict(opened)
     return Feed(tables)
 
 
