@@ -17,12 +17,14 @@ from ..sources.parquet import read_feed_parquet
 from . import defaults
 from .sql import box_sql
 
-_B = BBox.parse(defaults.BOX)
 
-# Reference SQL (DuckDB) for the default box: the shared seed of every table.
-BOX_SEED_SQL = f"""
+
+def box_seed_sql(box: str) -> str:
+    """Reference SQL (DuckDB) prefix: the shared seed of every table of a box cut."""
+    b = BBox.parse(box)
+    return f"""
 WITH in_box AS (
-  SELECT DISTINCT stop_id FROM stops WHERE stop_id IS NOT NULL AND {box_sql(_B.lon_min, _B.lat_min, _B.lon_max, _B.lat_max)}
+  SELECT DISTINCT stop_id FROM stops WHERE stop_id IS NOT NULL AND {box_sql(b.lon_min, b.lat_min, b.lon_max, b.lat_max)}
 ), seed AS (
   SELECT DISTINCT trip_id FROM stop_times
   WHERE trip_id IS NOT NULL AND stop_id IN (SELECT stop_id FROM in_box)
@@ -35,6 +37,10 @@ WITH in_box AS (
 )
 """
 
+
+# Reference SQL (DuckDB) for the default box.
+BOX_SEED_SQL = box_seed_sql(defaults.BOX)
+
 STOPS_IN_BBOX_SQL = BOX_SEED_SQL + "SELECT stop_id FROM in_box"
 BBOX_SEED_TRIPS_SQL = BOX_SEED_SQL + "SELECT trip_id FROM seed"
 BBOX_TRIPS_SQL = BOX_SEED_SQL + "SELECT * FROM kept_trips"
