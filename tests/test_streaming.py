@@ -17,12 +17,16 @@ BOX = "0.5,0.5,2.5,1.5"
 
 
 def _zip_feed(spark, feed, folder: str, name: str) -> None:
+    """Zip a written feed as single files per table: the first part whole, the others without header."""
     out = os.path.join(folder, f"_{name}")
-    write_feed(spark, feed, out, single_part=True)
+    write_feed(spark, feed, out)
     with zipfile.ZipFile(os.path.join(folder, f"{name}.zip"), "w") as zf:
         for table in os.listdir(out):
-            parts = [p for p in os.listdir(os.path.join(out, table)) if p.startswith("part-")]
-            zf.write(os.path.join(out, table, parts[0]), table)
+            parts = sorted(p for p in os.listdir(os.path.join(out, table)) if p.startswith("part-"))
+            texts = [open(os.path.join(out, table, p), encoding="utf-8").read() for p in parts]
+            texts = [t for t in texts if t]
+            body = texts[0] + "".join(t.split("\n", 1)[1] for t in texts[1:])
+            zf.writestr(table, body)
 
 
 def test_landing_archives_are_cut(spark, scratch):

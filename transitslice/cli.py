@@ -35,7 +35,6 @@ def _parser() -> argparse.ArgumentParser:
         c = sub.add_parser(name, help=text)
         c.add_argument("input")
         c.add_argument("output")
-        c.add_argument("--single-part", action="store_true", help="one CSV part per table")
         c.add_argument("--with-parents", action="store_true", help="also keep parent stations of kept stops")
         return c
 
@@ -82,7 +81,7 @@ def main(argv: list[str] | None = None) -> int:
             "extract-agency": lambda k: cut_by_agency(feed, args.agencies, k, wp),
             "extract-bbox-date": lambda k: cut_bbox_then_date(feed, args.bbox, args.start, args.end, k, wp),
         }
-        out = run_cut(spark, makers[args.command], args.output, (args.input,), args.single_part)
+        out = run_cut(spark, makers[args.command], args.output, (args.input,))
         for row in out.collect():
             print(f"{args.output.rstrip('/')}/{row['table']}.txt\t{row['rows']}")
     log.info("done in %.1f s", time.perf_counter() - started)

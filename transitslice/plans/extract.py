@@ -64,13 +64,13 @@ class Keeper:
         self.kept.clear()
 
 
-def write_tables(tables: dict[str, DataFrame], output: str, single_part: bool = False,
-                 parallel: int = 4, partition_by: tuple[str, ...] = ()) -> dict[str, int]:
+def write_tables(tables: dict[str, DataFrame], output: str, parallel: int = 4,
+                 partition_by: tuple[str, ...] = ()) -> dict[str, int]:
     """Write each table to ``<output>/<table>.txt`` concurrently; return rows per table."""
     names = [t for t in WRITE_ORDER if t in tables] + sorted(t for t in tables if t not in WRITE_ORDER)
 
     def one(name: str) -> tuple[str, int]:
-        rows = write_table_csv(tables[name], fs.join(output, f"{name}.txt"), single_part, partition_by)["rows"]
+        rows = write_table_csv(tables[name], fs.join(output, f"{name}.txt"), partition_by)["rows"]
         log.info("wrote %s: %d rows", name, rows)
         return name, rows
 
@@ -83,15 +83,15 @@ def manifest(spark: SparkSession, rows: dict[str, int]) -> DataFrame:
 
 
 def write_feed(spark: SparkSession, feed: Feed, output: str, inputs: tuple[str, ...] = (),
-               single_part: bool = False, parallel: int = 4) -> DataFrame:
+               parallel: int = 4) -> DataFrame:
     """Write every table of ``feed`` as CSV under ``output``; return the manifest."""
     check_output(spark, output, inputs)
-    rows = write_tables({r: feed[r] for r in feed.roles()}, output, single_part, parallel, feed.scope)
+    rows = write_tables({r: feed[r] for r in feed.roles()}, output, parallel, feed.scope)
     return manifest(spark, rows)
 
 
 def run_cut(spark: SparkSession, make_cut: Callable[[Keeper], Cut], output: str,
-            inputs: tuple[str, ...] = (), single_part: bool = False, parallel: int = 4,
+            inputs: tuple[str, ...] = (), parallel: int = 4,
             count_kinds: list[tuple[str, str]] | None = None) -> DataFrame:
     """Build a cut with persisted shared sets, write it, log its counts, return the manifest.
 
@@ -114,7 +114,7 @@ def run_cut(spark: SparkSession, make_cut: Callable[[Keeper], Cut], output: str,
         if "shapes" in tables and counts.get("shape ids") == 0:
             del tables["shapes"]
         # A collection of feeds is written one sub-folder per feed: <table>.txt/feed_id=<id>/
-        rows = write_tables(tables, output, single_part, parallel, cut.feed.scope)
+        rows = write_tables(tables, output, parallel, cut.feed.scope)
     finally:
         keeper.release()
     return manifest(spark, rows)

@@ -7,8 +7,8 @@ only declared numeric columns are cast, so ids such as ``001``, ``NA`` and
 
 Writing produces, per table, a folder ``<table>.txt`` of CSV part files, each
 with the header line: every field quoted, inner quotes doubled, blanks and
-newlines kept, null as an empty quoted field. Large tables are written by many
-tasks in parallel; ``single_part=True`` asks for one part per table.
+newlines kept, null as an empty quoted field. Every table is written by as
+many tasks as its plan has partitions; no table is funnelled through one task.
 """
 
 from __future__ import annotations
@@ -134,8 +134,8 @@ def _for_csv(df: DataFrame) -> DataFrame:
     return df.select(cols)
 
 
-def write_table_csv(df: DataFrame, path: str, single_part: bool = False,
-                    partition_by: tuple[str, ...] = (), metrics: tuple[Column, ...] = ()) -> dict[str, int]:
+def write_table_csv(df: DataFrame, path: str, partition_by: tuple[str, ...] = (),
+                    metrics: tuple[Column, ...] = ()) -> dict[str, int]:
     """Write one table as CSV at ``path``, replacing what was there; return observed counts.
 
     ``rows`` (and any extra aggregate ``metrics``) are observed while writing,
@@ -144,8 +144,6 @@ def write_table_csv(df: DataFrame, path: str, single_part: bool = False,
     """
     obs = Observation()
     out = _for_csv(df).observe(obs, F.count(F.lit(1)).alias("rows"), *metrics)
-    if single_part:
-        out = out.coalesce(1)
     writer = out.write.mode("overwrite").options(**WRITE_OPTIONS)
     if partition_by:
         writer = writer.partitionBy(*partition_by).option("partitionOverwriteMode", "dynamic")
