@@ -91,17 +91,21 @@ def _typed(raw: Column, dtype: T.DataType, label: str, lenient: bool) -> Column:
 
 
 def read_table_csv(spark: SparkSession, path: str, role: str, multi_line: bool = True,
-                   lenient: bool = False) -> DataFrame:
+                   lenient: bool = False, null_texts: tuple[str, ...] = ()) -> DataFrame:
     """Read one table file (or folder of parts) into its declared layout.
 
     Declared columns come first in declared order (absent ones as nulls),
     undeclared extra columns follow as text. ``multi_line`` allows newlines
     inside quoted fields; it makes each file a single split, so turn it off
-    for one huge file known to hold no such newlines.
+    for one huge file known to hold no such newlines. ``null_texts`` (for
+    example ``("NA", "null")``) are read as missing values; by default only
+    empty fields are, and such texts are ordinary ids.
     """
     raw = spark.read.options(**CSV_OPTIONS).option("multiLine", str(multi_line).lower()).csv(path)
     names = [c.lstrip("\ufeff") for c in raw.columns]
     raw = raw.toDF(*names)
+    if null_texts:
+        raw = raw.select([F.when(~F.col(f"`{n}`").isin(*null_texts), F.col(f"`{n}`")).alias(n) for n in names])
     schema = SCHEMAS[role]
     declared = set(schema.fieldNames())
     cols = []
@@ -116,13 +120,13 @@ def read_table_csv(spark: SparkSession, path: str, role: str, multi_line: bool =
 
 
 def read_feed_csv(spark: SparkSession, folder: str, multi_line: bool | dict[str, bool] = True,
-                  lenient: bool = False) -> Feed:
+                  lenient: bool = False, null_texts: tuple[str, ...] = ()) -> Feed:
     """Open every known table of a CSV feed folder; unknown files are ignored (logged)."""
     found = scan_feed_folder(spark, folder)
     tables = {}
     for role, path in found.paths.items():
         ml = multi_line.get(role, True) if isinstance(multi_line, dict) else multi_line
-        tables[role] = read_table_csv(spark, path, role, ml, lenient)
+        tables[role] = read_table_csv(spark, path, role, ml, lenient, null_texts)
     return Feed(tables)
 
 
@@ -157,4 +161,6 @@ def check_output(spark: SparkSession, output: str, inputs: tuple[str, ...]) -> s
     for source in inputs:
         if source and fs.qualified(spark, source) == target:
             raise ParameterError(f"output folder {output!r} is the input folder")
+    if fs.exists(spark, output):
+        log.warning("output folder %s exists: its table folders written now are replaced", output)
     return target
