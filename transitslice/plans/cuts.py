@@ -125,8 +125,16 @@ def cut_by_agency(feed: Feed, agencies, reuse: Reuse = no_reuse, with_parents: b
 
 def cut_bbox_then_date(feed: Feed, box: BBox | str, start: str, end: str, reuse: Reuse = no_reuse,
                        with_parents: bool = False) -> Cut:
-    """A date cut applied to the feed a box cut gives; the middle feed is never written."""
-    first = cut_by_bbox(feed, box, reuse)
+    """A date cut applied to the feed a box cut gives; the middle feed is never written.
+
+    Of the box cut only its seeds are kept for reuse; its other id sets are
+    needed only through the date cut's own sets, which are kept in turn.
+    """
+
+    def seeds_only(name: str, df: DataFrame) -> DataFrame:
+        return reuse(name, df) if name in ("stops_in_box", "seed_trips") else df
+
+    first = cut_by_bbox(feed, box, seeds_only)
     second = cut_by_date(first.feed, start, end, reuse, with_parents)
     sets = dict(second.sets)
     sets["box_trips"] = first.sets["seed_trips"]
