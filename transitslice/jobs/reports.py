@@ -120,7 +120,9 @@ def check_required_tables(spark: SparkSession, feed_dir: str) -> DataFrame:
     """One row per role (table, required, present); then fail naming missing required tables."""
     feed = read_feed_parquet(spark, feed_dir)
     rows = reports.required_tables(spark, feed)
-    feed.require()
+    if feed.missing_required():
+        rows.show(truncate=False)
+        feed.require()
     return rows
 
 

@@ -54,14 +54,3 @@ def keep(df: DataFrame) -> DataFrame:
     from the (short) lineage of scans and semi-joins they came from.
     """
     return df.persist(StorageLevel.MEMORY_AND_DISK_DESER)
-
-
-def broadcast_limit(spark: SparkSession) -> int:
-    """Byte size under which a set of ids may be broadcast."""
-    raw = spark.conf.get("spark.sql.autoBroadcastJoinThreshold", "10485760")
-    text = str(raw).strip().lower()
-    units = {"b": 1, "k": 1 << 10, "kb": 1 << 10, "m": 1 << 20, "mb": 1 << 20, "g": 1 << 30, "gb": 1 << 30}
-    for suffix in sorted(units, key=len, reverse=True):
-        if text.endswith(suffix):
-            return int(float(text[: -len(suffix)]) * units[suffix])
-    return int(text)
