@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ..feed import Feed
 from ..operators.reports import cut_counts
 from ..schema import WRITE_ORDER
-from ..session import keep
+from ..session import coalesced_caches, keep
 from ..sources import fs
 from ..sources.csv import check_output, write_table_csv
 from .cuts import Cut
@@ -101,20 +101,21 @@ def run_cut(spark: SparkSession, make_cut: Callable[[Keeper], Cut], output: str,
     """
     check_output(spark, output, inputs)
     keeper = Keeper()
-    try:
-        cut = make_cut(keeper)
-        keeper.materialise(parallel)
-        kinds = list(count_kinds or [])
-        if "shapes" in cut.sets:
-            kinds.append(("shape ids", "shapes"))
-        counts = {r["kind"]: r["ids"] for r in cut_counts(cut.sets, kinds).collect()} if kinds else {}
-        for kind, _ in count_kinds or []:
-            log.info("%s: %d", kind, counts[kind])
-        tables = {r: cut.feed[r] for r in cut.written_roles()}
-        if "shapes" in tables and counts.get("shape ids") == 0:
-            del tables["shapes"]
-        # A collection of feeds is written one sub-folder per feed: <table>.txt/feed_id=<id>/
-        rows = write_tables(tables, output, parallel, cut.feed.scope)
-    finally:
-        keeper.release()
+    with coalesced_caches(spark):
+        try:
+            cut = make_cut(keeper)
+            keeper.materialise(parallel)
+            kinds = list(count_kinds or [])
+            if "shapes" in cut.sets:
+                kinds.append(("shape ids", "shapes"))
+            counts = {r["kind"]: r["ids"] for r in cut_counts(cut.sets, kinds).collect()} if kinds else {}
+            for kind, _ in count_kinds or []:
+                log.info("%s: %d", kind, counts[kind])
+            tables = {r: cut.feed[r] for r in cut.written_roles()}
+            if "shapes" in tables and counts.get("shape ids") == 0:
+                del tables["shapes"]
+            # A collection of feeds is written one sub-folder per feed: <table>.txt/feed_id=<id>/
+            rows = write_tables(tables, output, parallel, cut.feed.scope)
+        finally:
+            keeper.release()
     return manifest(spark, rows)

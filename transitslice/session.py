@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -54,3 +56,22 @@ def keep(df: DataFrame) -> DataFrame:
     from the (short) lineage of scans and semi-joins they came from.
     """
     return df.persist(StorageLevel.MEMORY_AND_DISK_DESER)
+
+
+CACHED_PARTITIONING = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
+
+
+@contextmanager
+def coalesced_caches(spark: SparkSession) -> Iterator[None]:
+    """Let adaptive execution coalesce the partitions of plans cached in this block.
+
+    The id sets a job caches are small aggregates; without this they keep one
+    partition per shuffle partition (hundreds of near-empty blocks, each a
+    task whenever the set is read). The previous setting is restored.
+    """
+    before = spark.conf.get(CACHED_PARTITIONING)
+    spark.conf.set(CACHED_PARTITIONING, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(CACHED_PARTITIONING, before)
