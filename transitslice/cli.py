@@ -66,9 +66,11 @@ def main(argv: list[str] | None = None) -> int:
     started = time.perf_counter()
     feed = open_feed(spark, args.input)
     if args.command == "metadata":
-        row = service_date_range(feed["calendar"]).first()
-        print(f"Service start date: {row['service_start']}")
-        print(f"Service end date: {row['service_end']}")
+        # One row per feed of a collection (at most one per archive read).
+        for row in service_date_range(feed["calendar"], feed.scope).collect():
+            prefix = "".join(f"{row[c]}: " for c in feed.scope)
+            print(f"{prefix}Service start date: {row['service_start']}")
+            print(f"{prefix}Service end date: {row['service_end']}")
     elif args.command == "extract-regions":
         regions = parse_regions(tuple(item.split("=", 1)) for item in args.region)
         out = extract_by_regions(spark, feed.require(), regions, args.output, (args.input,))
