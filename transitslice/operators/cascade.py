@@ -28,9 +28,16 @@ def no_reuse(name: str, df: DataFrame) -> DataFrame:
     return df
 
 
+def trip_keys(trips: DataFrame, scope: tuple[str, ...] = ()) -> DataFrame:
+    """Distinct (route_id, service_id, shape_id) of kept trips: one scan of trips
+    from which the route, service and shape id sets are all derived."""
+    cols = [c for c in ("route_id", "service_id", "shape_id") if c in trips.columns]
+    return trips.select(*scope, *cols).distinct()
+
+
 def upper(feed: Feed, trips: DataFrame, tables: dict[str, DataFrame], sets: dict[str, DataFrame],
           reuse: Reuse = no_reuse) -> None:
-    """Routes, agencies and shapes named by the kept ``trips``."""
+    """Routes, agencies and shapes named by the kept ``trips`` (or by their :func:`trip_keys`)."""
     sc = feed.scope
     route_ids = reuse("routes", ids(trips, "route_id", scope=sc))
     routes = keep_in(feed["routes"], "route_id", route_ids, sc)

@@ -1,13 +1,12 @@
-"""Running a cut as a job: materialise shared id sets once, write every table, report.
+"""Running a cut as a job: measure shared id sets once, write every table, report.
 
 A cut feed is a set of lazy plans that share their id sets (seed trips, kept
-services, kept stop ids, and the kept stop_times that several tables depend
-on). Written one table at a time, each write would recompute them; the job
-therefore persists them and counts each one in dependency order before any
-table is written. Counting materialises the cache and gives the planner the
-real size of every set, so a set under the broadcast threshold is broadcast
-and a larger one is joined by sort-merge: the broadcast is always behind a
-measured size.
+services, kept stop ids ...). Written one table at a time, each write would
+recompute them; the job therefore persists each set when the cut defines it
+and measures it right away (rows and bytes). Sets under the broadcast limit
+are hinted for broadcast, so the big tables they filter are scanned without
+any shuffle; larger sets are joined by sort-merge. The broadcast is always
+behind a measured size.
 
 Tables are then written concurrently (independent Spark jobs), each with its
 row count observed during the write, and the manifest is returned as a small
@@ -21,11 +20,12 @@ from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ..feed import Feed
 from ..operators.reports import cut_counts
 from ..schema import WRITE_ORDER
-from ..session import coalesced_caches, keep
+from ..session import broadcast_limit, coalesced_caches, keep
 from ..sources import fs
 from ..sources.csv import check_output, write_table_csv
 from .cuts import Cut
@@ -33,30 +33,43 @@ from .cuts import Cut
 log = logging.getLogger(__name__)
 
 MANIFEST_SCHEMA = "table string, rows bigint"
+# Per-row overhead of a broadcast hash table entry, added to the measured bytes of an id set.
+ROW_OVERHEAD_BYTES = 48
 
 
 class Keeper:
-    """A reuse policy for jobs: persist each shared set and remember it for release."""
+    """The reuse policy of writing jobs: persist each shared id set, measure it, hint it.
+
+    Each set is persisted and measured (rows and bytes, one small aggregate)
+    as soon as the cut defines it, before any plan that uses it is built. A
+    set whose measured size is under :func:`broadcast_limit` is returned with
+    a broadcast hint, so the big table it filters is never shuffled; a larger
+    set is left to a sort-merge join (with adaptive skew handling). The
+    broadcast is therefore always behind a measured size.
+    """
 
-    def __init__(self) -> None:
+    def __init__(self, spark: SparkSession) -> None:
+        self.limit = broadcast_limit(spark)
         self.kept: dict[str, DataFrame] = {}
+        self.rows: dict[str, int] = {}
+        self.bytes: dict[str, int] = {}
 
     def __call__(self, name: str, df: DataFrame) -> DataFrame:
         kept = keep(df)
         self.kept[f"{name}#{len(self.kept)}"] = kept
+        width = [F.coalesce(F.octet_length(F.col(c).cast("string")), F.lit(0)) for c in df.columns]
+        stats = kept.agg(F.count(F.lit(1)).alias("n"), F.sum(sum(width[1:], width[0])).alias("b")).first()
+        rows, size = int(stats["n"]), int(stats["b"] or 0) + ROW_OVERHEAD_BYTES * int(stats["n"])
+        self.rows[name], self.bytes[name] = rows, size
+        if size <= self.limit:
+            log.info("%s: %d ids, ~%d bytes: broadcast", name, rows, size)
+            return F.broadcast(kept)
+        log.info("%s: %d ids, ~%d bytes: shuffle join", name, rows, size)
         return kept
 
-    def materialise(self, parallel: int = 4) -> dict[str, int]:
-        """Count (and so cache) every kept set; return the counts.
-
-        The counts run as concurrent jobs. A set built on another kept set
-        reads that set's cached blocks (a block is computed once, other tasks
-        wait for it), and adaptive execution treats a cached scan as a query
-        stage, so joins against it are planned with its real size.
-        """
-        with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
-            done = list(pool.map(lambda item: (item[0].split("#")[0], item[1].count()), self.kept.items()))
-        return dict(done)
+    def materialise(self) -> dict[str, int]:
+        """Rows of every kept set (all were measured when defined)."""
+        return dict(self.rows)
 
     def release(self) -> None:
         for df in self.kept.values():
@@ -100,11 +113,10 @@ def run_cut(spark: SparkSession, make_cut: Callable[[Keeper], Cut], output: str,
     shape check) come from one small aggregate over the cached sets.
     """
     check_output(spark, output, inputs)
-    keeper = Keeper()
+    keeper = Keeper(spark)
     with coalesced_caches(spark):
         try:
             cut = make_cut(keeper)
-            keeper.materialise(parallel)
             kinds = list(count_kinds or [])
             if "shapes" in cut.sets:
                 kinds.append(("shape ids", "shapes"))

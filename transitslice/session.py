@@ -75,3 +75,27 @@ def coalesced_caches(spark: SparkSession) -> Iterator[None]:
         yield
     finally:
         spark.conf.set(CACHED_PARTITIONING, before)
+
+
+# Largest measured id set a writing job broadcasts (unless the session allows more).
+JOB_BROADCAST_BYTES = 128 << 20
+
+
+def broadcast_limit(spark: SparkSession) -> int:
+    """Bytes under which a writing job broadcasts a measured id set; 0 if broadcasting is off.
+
+    The larger of :data:`JOB_BROADCAST_BYTES` and the session's
+    ``spark.sql.autoBroadcastJoinThreshold``; a negative session threshold
+    (broadcast joins switched off) is respected.
+    """
+    raw = str(spark.conf.get("spark.sql.autoBroadcastJoinThreshold", "10485760")).strip().lower()
+    units = {"kb": 1 << 10, "mb": 1 << 20, "gb": 1 << 30, "k": 1 << 10, "m": 1 << 20, "g": 1 << 30, "b": 1}
+    factor = 1
+    for suffix, size in units.items():
+        if raw.endswith(suffix):
+            raw, factor = raw[: -len(suffix)], size
+            break
+    session = int(float(raw) * factor)
+    if session < 0:
+        return 0
+    return max(session, JOB_BROADCAST_BYTES)
