@@ -138,3 +138,13 @@ def test_feed_collection_cuts_each_feed_alone(spark, tiny):
         for role in single.feed.roles():
             mine = cut.table(role).where(F.col("feed_id") == name).drop("feed_id")
             assert sorted(map(str, mine.collect())) == sorted(map(str, single.table(role).collect())), (name, role)
+
+
+def test_agency_cut_of_single_agency_feed_without_agency_column(spark, tiny):
+    routes = tiny["routes"].drop("agency_id")
+    agency = tiny["agency"].where("agency_id = 'a1'")
+    single = tiny.replace(routes=routes, agency=agency)
+    assert col(cut_by_agency(single, ["a1"]).table("routes"), "route_id") == ["r1", "r2", "r3"]
+    assert cut_by_agency(single, ["a2"]).table("routes").count() == 0
+    # the box cut keeps the agency whole when routes name none
+    assert col(cut_by_bbox(single, BOX).table("agency"), "agency_id") == ["a1"]

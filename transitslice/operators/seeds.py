@@ -79,6 +79,19 @@ def agency_set(agencies: Iterable[str] | str) -> list[str]:
     return unique
 
 
-def routes_of_agencies(routes: DataFrame, agencies: list[str]) -> DataFrame:
-    """Routes whose ``agency_id`` is one of the given ids (a literal set)."""
-    return routes.where(F.col("agency_id").isin(agencies))
+def routes_of_agencies(routes: DataFrame, agencies: list[str], agency: DataFrame | None = None,
+                       scope: tuple[str, ...] = ()) -> DataFrame:
+    """Routes whose ``agency_id`` is one of the given ids (a literal set).
+
+    A feed of a single agency may leave ``agency_id`` out of routes; then all
+    its routes belong to that agency and are kept when the feed's agency is
+    chosen (a semi-join on the feed scope, or on a constant without one).
+    """
+    if "agency_id" in routes.columns:
+        return routes.where(F.col("agency_id").isin(agencies))
+    if agency is None:
+        return routes.where(F.lit(False))
+    chosen = agency.where(F.col("agency_id").isin(agencies)).select(*scope, F.lit(1).alias("__one")).distinct()
+    return (routes.withColumn("__one", F.lit(1))
+            .join(chosen, [*scope, "__one"], "left_semi")
+            .select(*routes.columns))

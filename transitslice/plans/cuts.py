@@ -103,7 +103,7 @@ def cut_by_agency(feed: Feed, agencies, reuse: Reuse = no_reuse, with_parents: b
     sets: dict[str, DataFrame] = {}
     tables: dict[str, DataFrame] = {}
     sc = feed.scope
-    routes = routes_of_agencies(feed["routes"], chosen)
+    routes = routes_of_agencies(feed["routes"], chosen, feed["agency"], sc)
     route_ids = reuse("routes", ids(routes, "route_id", scope=sc))
     sets["routes"] = route_ids
     tables["routes"] = routes
