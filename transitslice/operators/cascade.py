@@ -1,10 +1,10 @@
 """Following the key graph from kept trips to everything they need.
 
-Given the trips a cut keeps, ``upper`` keeps their routes, the agencies of
-those routes and their shapes; ``lower`` keeps calendars of the kept services
-and stop_times, frequencies, stops and transfers of the kept trip ids. All
-steps are membership filters, so the cut feed is a set of lazy plans that
-share their id sets.
+Given the trips a cut keeps, ``follow`` keeps their routes, the agencies of
+those routes, their shapes, the calendars of their services, and the
+stop_times, frequencies, stops and transfers of the kept trip ids. All steps
+are membership filters, so the cut feed is a set of lazy plans that share
+their id sets.
 
 ``reuse`` is applied to id sets only (one id column, distinct), never to
 kept rows: a wide cut keeps a large share of the biggest tables, and scanning
@@ -35,57 +35,60 @@ def trip_keys(trips: DataFrame, scope: tuple[str, ...] = ()) -> DataFrame:
     return trips.select(*scope, *cols).distinct()
 
 
-def upper(feed: Feed, trips: DataFrame, tables: dict[str, DataFrame], sets: dict[str, DataFrame],
-          reuse: Reuse = no_reuse) -> None:
-    """Routes, agencies and shapes named by the kept ``trips`` (or by their :func:`trip_keys`)."""
-    sc = feed.scope
-    route_ids = reuse("routes", ids(trips, "route_id", scope=sc))
-    routes = keep_in(feed["routes"], "route_id", route_ids, sc)
-    sets["routes"] = route_ids
-    tables["routes"] = routes
-    if "agency_id" in routes.columns:
-        agency_ids = ids(routes, "agency_id", scope=sc)
-        sets["agencies"] = agency_ids
-        tables["agency"] = keep_in(feed["agency"], "agency_id", agency_ids, sc)
-    else:
-        # A feed of one agency may leave agency_id out of routes: keep the agency.
-        tables["agency"] = feed["agency"]
-        sets["agencies"] = ids(feed["agency"], "agency_id", scope=sc)
-    shapes = feed.optional("shapes")
-    if shapes is not None:
-        shape_ids = reuse("shapes", ids(trips, "shape_id", scope=sc))
-        sets["shapes"] = shape_ids
-        tables["shapes"] = keep_in(shapes, "shape_id", shape_ids, sc)
+def reuse_together(reuse: Reuse, named: dict[str, DataFrame | None]) -> dict[str, DataFrame | None]:
+    """Apply ``reuse`` to independent sets at once (concurrently when the policy can)."""
+    present = {k: v for k, v in named.items() if v is not None}
+    many = getattr(reuse, "many", None)
+    done = many(present) if many is not None else {k: reuse(k, v) for k, v in present.items()}
+    return {k: done.get(k) for k in named}
 
 
-def stops_with_parents(stops: DataFrame, stop_ids: DataFrame, scope: tuple[str, ...] = ()) -> DataFrame:
-    """Stops of ``stop_ids`` plus the parent stations they name (one level).
+def follow(feed: Feed, trips: DataFrame, trip_ids: DataFrame, tables: dict[str, DataFrame],
+           sets: dict[str, DataFrame], reuse: Reuse = no_reuse, with_parents: bool = False,
+           services: DataFrame | None = None, route_ids: DataFrame | None = None) -> None:
+    """Everything the kept ``trips`` need; stop_times and frequencies follow ``trip_ids``.
 
-    Parent ids naming no stop add nothing; a stop that is both kept and a
-    parent comes out once per input row, as any semi-join result.
-    """
-    parents = ids(keep_in(stops, "stop_id", stop_ids, scope), "parent_station", alias="stop_id", scope=scope)
-    return keep_in(stops, "stop_id", union_ids(stop_ids, parents), scope)
-
-
-def lower(feed: Feed, services: DataFrame, trip_ids: DataFrame, tables: dict[str, DataFrame],
-          sets: dict[str, DataFrame], reuse: Reuse = no_reuse, with_parents: bool = False) -> None:
-    """Calendars of ``services``; stop_times, frequencies, stops, transfers of ``trip_ids``.
-
-    With ``with_parents`` the stops table also holds the parent stations of the
-    kept stops, so that ``parent_station`` resolves in the cut feed; transfers
-    still follow the stops called at.
+    Services and route ids come from the kept trips unless the cut fixed them
+    already (a date cut keeps the services of its window, an agency cut the
+    routes of its agencies). Sets that do not depend on each other are handed
+    to ``reuse`` together, in two waves.
     """
     sc = feed.scope
+    stop_times = keep_in(feed["stop_times"], "trip_id", trip_ids, sc)
+    tables["stop_times"] = stop_times
+    # Only (trip_id, stop_id) of stop_times are read for the stop id set.
+    first = reuse_together(reuse, {"trip_keys": trip_keys(trips, sc),
+                                   "stops": ids(stop_times, "stop_id", scope=sc)})
+    keys, stop_ids = first["trip_keys"], first["stops"]
+    shapes = feed.optional("shapes")
+    second = reuse_together(reuse, {
+        "services": ids(keys, "service_id", scope=sc) if services is None else None,
+        "routes": ids(keys, "route_id", scope=sc) if route_ids is None else None,
+        "shapes": ids(keys, "shape_id", scope=sc) if shapes is not None else None,
+    })
+    services = services if services is not None else second["services"]
+    sets["services"] = services
+    if route_ids is None:
+        route_ids = second["routes"]
+        sets["routes"] = route_ids
+        routes = keep_in(feed["routes"], "route_id", route_ids, sc)
+        tables["routes"] = routes
+        if "agency_id" in routes.columns:
+            agency_ids = ids(routes, "agency_id", scope=sc)
+            sets["agencies"] = agency_ids
+            tables["agency"] = keep_in(feed["agency"], "agency_id", agency_ids, sc)
+        else:
+            # A feed of one agency may leave agency_id out of routes: keep the agency.
+            tables["agency"] = feed["agency"]
+            sets["agencies"] = ids(feed["agency"], "agency_id", scope=sc)
+    if shapes is not None:
+        sets["shapes"] = second["shapes"]
+        tables["shapes"] = keep_in(shapes, "shape_id", second["shapes"], sc)
     tables["calendar"] = keep_in(feed["calendar"], "service_id", services, sc)
     tables["calendar_dates"] = keep_in(feed["calendar_dates"], "service_id", services, sc)
     frequencies = feed.optional("frequencies")
     if frequencies is not None:
         tables["frequencies"] = keep_in(frequencies, "trip_id", trip_ids, sc)
-    stop_times = keep_in(feed["stop_times"], "trip_id", trip_ids, sc)
-    tables["stop_times"] = stop_times
-    # Only (trip_id, stop_id) of stop_times are read for this set.
-    stop_ids = reuse("stops", ids(stop_times, "stop_id", scope=sc))
     sets["stops"] = stop_ids
     if with_parents:
         tables["stops"] = stops_with_parents(feed["stops"], stop_ids, sc)
@@ -95,3 +98,13 @@ def lower(feed: Feed, services: DataFrame, trip_ids: DataFrame, tables: dict[str
     if transfers is not None:
         tables["transfers"] = keep_both_in(transfers, "from_stop_id", "to_stop_id", stop_ids, sc)
     tables["feed_info"] = feed["feed_info"]
+
+
+def stops_with_parents(stops: DataFrame, stop_ids: DataFrame, scope: tuple[str, ...] = ()) -> DataFrame:
+    """Stops of ``stop_ids`` plus the parent stations they name (one level).
+
+    Parent ids naming no stop add nothing; a stop that is both kept and a
+    parent comes out once per input row, as any semi-join result.
+    """
+    parents = ids(keep_in(stops, "stop_id", stop_ids, scope), "parent_station", alias="stop_id", scope=scope)
+    return keep_in(stops, "stop_id", union_ids(stop_ids, parents), scope)

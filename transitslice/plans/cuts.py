@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame
 from ..feed import Feed
 from ..functions.dates import DateWindow
 from ..functions.geo import BBox
-from ..operators.cascade import Reuse, lower, no_reuse, trip_keys, upper
+from ..operators.cascade import Reuse, follow, no_reuse
 from ..operators.seeds import (
     agency_set,
     routes_of_agencies,
@@ -69,11 +69,7 @@ def cut_by_bbox(feed: Feed, box: BBox | str, reuse: Reuse = no_reuse, with_paren
     sets["seed_trips"] = seeds
     trips = keep_in(feed["trips"], "trip_id", seeds, sc)
     tables["trips"] = trips
-    keys = reuse("trip_keys", trip_keys(trips, sc))
-    services = reuse("services", ids(keys, "service_id", scope=sc))
-    sets["services"] = services
-    upper(feed, keys, tables, sets, reuse)
-    lower(feed, services, seeds, tables, sets, reuse, with_parents)
+    follow(feed, trips, seeds, tables, sets, reuse, with_parents)
     sets["trips"] = seeds
     return Cut(Feed(tables, feed.scope), sets)
 
@@ -91,8 +87,7 @@ def cut_by_date(feed: Feed, start: str, end: str, reuse: Reuse = no_reuse, with_
     tables["trips"] = trips
     trip_ids = reuse("trips", ids(trips, "trip_id", scope=sc))
     sets["trips"] = trip_ids
-    upper(feed, reuse("trip_keys", trip_keys(trips, sc)), tables, sets, reuse)
-    lower(feed, services, trip_ids, tables, sets, reuse, with_parents)
+    follow(feed, trips, trip_ids, tables, sets, reuse, with_parents, services=services)
     return Cut(Feed(tables, feed.scope), sets)
 
 
@@ -113,15 +108,7 @@ def cut_by_agency(feed: Feed, agencies, reuse: Reuse = no_reuse, with_parents: b
     tables["trips"] = trips
     trip_ids = reuse("trips", ids(trips, "trip_id", scope=sc))
     sets["trips"] = trip_ids
-    keys = reuse("trip_keys", trip_keys(trips, sc))
-    services = reuse("services", ids(keys, "service_id", scope=sc))
-    sets["services"] = services
-    shapes = feed.optional("shapes")
-    if shapes is not None:
-        shape_ids = reuse("shapes", ids(keys, "shape_id", scope=sc))
-        sets["shapes"] = shape_ids
-        tables["shapes"] = keep_in(shapes, "shape_id", shape_ids, sc)
-    lower(feed, services, trip_ids, tables, sets, reuse, with_parents)
+    follow(feed, trips, trip_ids, tables, sets, reuse, with_parents, route_ids=route_ids)
     return Cut(Feed(tables, feed.scope), sets)
 
 

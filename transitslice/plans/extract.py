@@ -41,11 +41,12 @@ class Keeper:
     """The reuse policy of writing jobs: persist each shared id set, measure it, hint it.
 
     Each set is persisted and measured (rows and bytes, one small aggregate)
-    as soon as the cut defines it, before any plan that uses it is built. A
-    set whose measured size is under :func:`broadcast_limit` is returned with
-    a broadcast hint, so the big table it filters is never shuffled; a larger
-    set is left to a sort-merge join (with adaptive skew handling). The
-    broadcast is therefore always behind a measured size.
+    as soon as the cut defines it, before any plan that uses it is built;
+    sets that do not depend on each other come as one wave and are measured
+    concurrently. A set whose measured size is under :func:`broadcast_limit`
+    is returned with a broadcast hint, so the big table it filters is never
+    shuffled; a larger set is left to a sort-merge join (with adaptive skew
+    handling). The broadcast is therefore always behind a measured size.
     """
 
     def __init__(self, spark: SparkSession) -> None:
@@ -55,17 +56,30 @@ class Keeper:
         self.bytes: dict[str, int] = {}
 
     def __call__(self, name: str, df: DataFrame) -> DataFrame:
-        kept = keep(df)
-        self.kept[f"{name}#{len(self.kept)}"] = kept
+        return self.many({name: df})[name]
+
+    def many(self, named: dict[str, DataFrame]) -> dict[str, DataFrame]:
+        """Persist and measure independent sets concurrently; hint the small ones."""
+        kept = {name: keep(df) for name, df in named.items()}
+        for name, df in kept.items():
+            self.kept[f"{name}#{len(self.kept)}"] = df
+        with ThreadPoolExecutor(max_workers=max(1, len(kept))) as pool:
+            measured = dict(pool.map(lambda item: (item[0], self._measure(item[1])), kept.items()))
+        out = {}
+        for name, df in kept.items():
+            rows, size = measured[name]
+            self.rows[name], self.bytes[name] = rows, size
+            broadcast = size <= self.limit
+            log.info("%s: %d ids, ~%d bytes: %s", name, rows, size, "broadcast" if broadcast else "shuffle join")
+            out[name] = F.broadcast(df) if broadcast else df
+        return out
+
+    @staticmethod
+    def _measure(df: DataFrame) -> tuple[int, int]:
         width = [F.coalesce(F.octet_length(F.col(c).cast("string")), F.lit(0)) for c in df.columns]
-        stats = kept.agg(F.count(F.lit(1)).alias("n"), F.sum(sum(width[1:], width[0])).alias("b")).first()
-        rows, size = int(stats["n"]), int(stats["b"] or 0) + ROW_OVERHEAD_BYTES * int(stats["n"])
-        self.rows[name], self.bytes[name] = rows, size
-        if size <= self.limit:
-            log.info("%s: %d ids, ~%d bytes: broadcast", name, rows, size)
-            return F.broadcast(kept)
-        log.info("%s: %d ids, ~%d bytes: shuffle join", name, rows, size)
-        return kept
+        stats = df.agg(F.count(F.lit(1)).alias("n"), F.sum(sum(width[1:], width[0])).alias("b")).first()
+        rows = int(stats["n"])
+        return rows, int(stats["b"] or 0) + ROW_OVERHEAD_BYTES * rows
 
     def materialise(self) -> dict[str, int]:
         """Rows of every kept set (all were measured when defined)."""
