@@ -1,10 +1,10 @@
 """Command line: cut a feed to a box, a date window or agencies; print its date range.
 
-Run with spark-submit (or python with pyspark installed), e.g.::
+Run with python (pyspark installed) or spark-submit, e.g.::
 
-    spark-submit -m transitslice.cli extract-bbox IN OUT --bbox 2.75,44.0,3.5,44.5
-    python -m transitslice.cli extract-date IN OUT --start 20270301 --end 20270630
-    python -m transitslice.cli metadata IN
+    python -m transitslice extract-bbox IN OUT --bbox 2.75,44.0,3.5,44.5
+    python -m transitslice extract-date IN OUT --start 20270301 --end 20270630
+    spark-submit --py-files transitslice.zip transitslice/__main__.py metadata IN
 
 IN is a folder of Parquet tables, a folder of CSV files, or zipped feeds.
 """
