@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ..plans.cuts import Cut, cut_by_agency
+from ..plans.extract import Measured
 from ..sources.parquet import read_feed_parquet
 from . import defaults
 
@@ -36,7 +37,8 @@ WHERE from_stop_id IN (SELECT stop_id FROM kept_stop_ids) AND to_stop_id IN (SEL
 
 
 def agency_cut(spark: SparkSession, feed_dir: str, agencies=defaults.AGENCIES) -> Cut:
-    return cut_by_agency(read_feed_parquet(spark, feed_dir), agencies)
+    """The lazy agency cut; kept route and trip ids are measured so that small ones are broadcast."""
+    return cut_by_agency(read_feed_parquet(spark, feed_dir), agencies, Measured(spark, ("routes", "trips")))
 
 
 def agency_agency(spark: SparkSession, feed_dir: str, agencies=defaults.AGENCIES) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ..functions.geo import BBox
 from ..operators.reports import cut_counts
 from ..plans.cuts import Cut, cut_by_bbox
+from ..plans.extract import Measured
 from ..sources.parquet import read_feed_parquet
 from . import defaults
 from .sql import box_sql
@@ -76,7 +77,9 @@ BOX_COUNT_KINDS = [
 
 
 def box_cut(spark: SparkSession, feed_dir: str, box: str = defaults.BOX, with_parents: bool = False) -> Cut:
-    return cut_by_bbox(read_feed_parquet(spark, feed_dir), box, with_parents=with_parents)
+    """The lazy box cut; its seeds are measured so that small ones are broadcast."""
+    seeds = Measured(spark, ("stops_in_box", "seed_trips"))
+    return cut_by_bbox(read_feed_parquet(spark, feed_dir), box, seeds, with_parents=with_parents)
 
 
 def stops_in_bbox(spark: SparkSession, feed_dir: str, box: str = defaults.BOX) -> DataFrame:

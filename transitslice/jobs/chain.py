@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ..plans.cuts import Cut, cut_bbox_then_date
+from ..plans.extract import Measured
 from ..sources.parquet import read_feed_parquet
 from . import defaults
 from .bbox import BOX_SEED_SQL
@@ -36,7 +37,9 @@ BBOX_THEN_DATE_STOPS_SQL = CHAIN_SEED_SQL + """SELECT * FROM stops WHERE stop_id
 
 def chained_cut(spark: SparkSession, feed_dir: str, box: str = defaults.BOX, start: str = defaults.START,
                 end: str = defaults.END) -> Cut:
-    return cut_bbox_then_date(read_feed_parquet(spark, feed_dir), box, start, end)
+    """The lazy chained cut; box seeds, chained services and trip ids are measured."""
+    measured = Measured(spark, ("stops_in_box", "seed_trips", "services", "trips"))
+    return cut_bbox_then_date(read_feed_parquet(spark, feed_dir), box, start, end, measured)
 
 
 def bbox_then_date_services(spark: SparkSession, feed_dir: str, box: str = defaults.BOX,

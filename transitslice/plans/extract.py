@@ -91,6 +91,28 @@ class Keeper:
         self.kept.clear()
 
 
+class Measured:
+    """The reuse policy of single-table queries: measure the seed sets, cache nothing.
+
+    The sets named in ``names`` (the few a cut starts from) are measured by one
+    small aggregate each and hinted for broadcast under the limit, so the
+    returned plan filters the big tables without shuffling them; the set is
+    computed again inside that plan (no cache is left behind by a query that
+    only returns a DataFrame). Other sets stay lazy.
+    """
+
+    def __init__(self, spark: SparkSession, names: tuple[str, ...]) -> None:
+        self.limit = broadcast_limit(spark)
+        self.names = set(names)
+
+    def __call__(self, name: str, df: DataFrame) -> DataFrame:
+        if name not in self.names:
+            return df
+        rows, size = Keeper._measure(df)
+        log.info("%s: %d ids, ~%d bytes", name, rows, size)
+        return F.broadcast(df) if size <= self.limit else df
+
+
 def write_tables(tables: dict[str, DataFrame], output: str, parallel: int = 4,
                  partition_by: tuple[str, ...] = ()) -> dict[str, int]:
     """Write each table to ``<output>/<table>.txt`` concurrently; return rows per table."""
