@@ -112,6 +112,8 @@ def local_stars(codes: np.ndarray, distance: int, block: int = 2048) -> tuple[np
     Pairs are followed block by block and merged at once, so a dense group
     gives as many links as it has members, not one per pair.
     """
+    if not len(codes):
+        return codes, codes
     index = GrayIndex(np.unique(codes))
     root = np.arange(len(index.codes))
     for i in range(0, len(root), block):
@@ -155,7 +157,8 @@ def fingerprint_links(prints: DataFrame, distance: int = MAX_DISTANCE) -> DataFr
         kept: list[pd.DataFrame] = []
 
         def links(rows: pd.DataFrame) -> pd.DataFrame:
-            a, b = local_stars(rows["code"].to_numpy().view(np.uint64), distance)
+            shared = rows["key"].duplicated(keep=False)  # a code alone in its bucket links to nothing there
+            a, b = local_stars(rows.loc[shared, "code"].to_numpy().view(np.uint64), distance)
             return pd.DataFrame({"a": a.view(np.int64), "b": b.view(np.int64)})
 
         for part in batches:
@@ -205,9 +208,10 @@ def one_per_group(docs: DataFrame, words: int = SHINGLE_WORDS, distance: int = M
     keepers = groups.where(F.col(id_col).eqNullSafe(F.col("component_id"))).groupBy("component_id").agg(F.count("*").alias("rows"))
     keepers = stored(keepers, "kept-documents")
     same_id = F.col(id_col).eqNullSafe(F.col("component_id"))
-    once = docs.join(keepers.where("rows = 1").drop("rows"), same_id, "left_semi")
+    # the kept ids grow with the documents, so they are never broadcast
+    once = docs.join(keepers.where("rows = 1").drop("rows").hint("merge"), same_id, "left_semi")
     repeated = (
-        docs.join(keepers.where("rows > 1").drop("rows"), same_id, "left_semi")
+        docs.join(keepers.where("rows > 1").drop("rows").hint("merge"), same_id, "left_semi")
         .withColumn("_code", fingerprint_column(F.col(text_col), words)).dropDuplicates([id_col, "_code"]).drop("_code")
     )
     return once.unionByName(repeated)
