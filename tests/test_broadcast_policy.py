@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from conftest import data_dir
+from tables import data_dir
 from transitslice.jobs import bbox
 
 THRESHOLD = "spark.sql.autoBroadcastJoinThreshold"

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 
-from conftest import data_dir
+from tables import data_dir
 from transitslice.cli import main
 from transitslice.jobs import bbox
 

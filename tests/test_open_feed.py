@@ -5,7 +5,7 @@ from __future__ import annotations
 import os
 import zipfile
 
-from conftest import data_dir
+from tables import data_dir
 from transitslice.plans.extract import write_feed
 from transitslice.sources.open import open_feed
 from transitslice.sources.parquet import read_feed_parquet

@@ -8,7 +8,7 @@ import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
-from conftest import data_dir
+from tables import data_dir
 from transitslice.errors import FeedIncompleteError
 from transitslice.jobs import bbox, reports
 from transitslice.operators.reports import required_tables

@@ -31,10 +31,15 @@ def _parser() -> argparse.ArgumentParser:
     p = argparse.ArgumentParser(prog="transitslice", description=__doc__.splitlines()[0])
     sub = p.add_subparsers(dest="command", required=True)
 
+    def single_line(c: argparse.ArgumentParser) -> None:
+        c.add_argument("--single-line", action="append", default=[], metavar="TABLE",
+                       help="CSV table without line breaks in its fields: read by many tasks")
+
     def cut(name: str, text: str) -> argparse.ArgumentParser:
         c = sub.add_parser(name, help=text)
         c.add_argument("input")
         c.add_argument("output")
+        single_line(c)
         c.add_argument("--with-parents", action="store_true", help="also keep parent stations of kept stops")
         return c
 
@@ -52,6 +57,7 @@ def _parser() -> argparse.ArgumentParser:
     r = sub.add_parser("extract-regions", help="one feed per named box, in one job")
     r.add_argument("input")
     r.add_argument("output")
+    single_line(r)
     r.add_argument("--region", action="append", required=True, metavar="NAME=BOX")
     m = sub.add_parser("metadata", help="print the service date range")
     m.add_argument("input")
@@ -64,7 +70,7 @@ def main(argv: list[str] | None = None) -> int:
     logging.getLogger("py4j").setLevel(logging.WARNING)
     spark = SparkSession.builder.appName(f"transitslice {args.command}").getOrCreate()
     started = time.perf_counter()
-    feed = open_feed(spark, args.input)
+    feed = open_feed(spark, args.input, multi_line={t: False for t in getattr(args, "single_line", [])})
     if args.command == "metadata":
         # One row per feed of a collection (at most one per archive read).
         for row in service_date_range(feed["calendar"], feed.scope).collect():

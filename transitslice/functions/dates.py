@@ -31,7 +31,7 @@ def strict_date(c: Column | str) -> Column:
     No trimming: ``' 20270105'``, ``'2027-03-01'`` and ``'20270229'`` all give null.
     """
     c = F.col(c) if isinstance(c, str) else c
-    return F.when(c.rlike("^[0-9]{8}$"), F.try_to_date(c, "yyyyMMdd"))
+    return F.when(c.rlike("^[0-9]{8}\\z"), F.try_to_date(c, "yyyyMMdd"))
 
 
 def midnight_text(c: Column | str) -> Column:

@@ -43,9 +43,9 @@ class BBox:
         return cls(*numbers)
 
     def contains(self, lat: Column | str, lon: Column | str) -> Column:
-        """True where the point lies in the box; null or NaN coordinates never match."""
-        lat = F.col(lat) if isinstance(lat, str) else lat
-        lon = F.col(lon) if isinstance(lon, str) else lon
+        """True where the point lies in the box; null, NaN and unreadable coordinates never match."""
+        lat = (F.col(lat) if isinstance(lat, str) else lat).try_cast("double")
+        lon = (F.col(lon) if isinstance(lon, str) else lon).try_cast("double")
         return (
             lat.between(F.lit(self.lat_min), F.lit(self.lat_max))
             & lon.between(F.lit(self.lon_min), F.lit(self.lon_max))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-TIME_OF_DAY_PATTERN = "^[0-9]{1,2}:[0-5][0-9]:[0-5][0-9]$"
+TIME_OF_DAY_PATTERN = "^[0-9]{1,2}:[0-5][0-9]:[0-5][0-9]\\z"
 
 
 def valid_time_of_day(c: Column | str) -> Column:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ..operators.seeds import agency_set, routes_of_agencies
 from ..plans.cuts import Cut, cut_by_agency
 from ..plans.extract import Measured
 from ..sources.parquet import read_feed_parquet
@@ -42,11 +43,13 @@ def agency_cut(spark: SparkSession, feed_dir: str, agencies=defaults.AGENCIES) -
 
 
 def agency_agency(spark: SparkSession, feed_dir: str, agencies=defaults.AGENCIES) -> DataFrame:
-    return agency_cut(spark, feed_dir, agencies).table("agency")
+    agency = read_feed_parquet(spark, feed_dir, ("agency",))["agency"]
+    return agency.where(agency["agency_id"].isin(agency_set(agencies)))
 
 
 def agency_routes(spark: SparkSession, feed_dir: str, agencies=defaults.AGENCIES) -> DataFrame:
-    return agency_cut(spark, feed_dir, agencies).table("routes")
+    feed = read_feed_parquet(spark, feed_dir, ("agency", "routes"))
+    return routes_of_agencies(feed["routes"], agency_set(agencies), feed["agency"])
 
 
 def agency_trips(spark: SparkSession, feed_dir: str, agencies=defaults.AGENCIES) -> DataFrame:

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ..functions.geo import BBox
+from ..operators import seeds
 from ..operators.reports import cut_counts
 from ..plans.cuts import Cut, cut_by_bbox
 from ..plans.extract import Measured
@@ -78,13 +79,13 @@ BOX_COUNT_KINDS = [
 
 def box_cut(spark: SparkSession, feed_dir: str, box: str = defaults.BOX, with_parents: bool = False) -> Cut:
     """The lazy box cut; its seeds are measured so that small ones are broadcast."""
-    seeds = Measured(spark, ("stops_in_box", "seed_trips"))
-    return cut_by_bbox(read_feed_parquet(spark, feed_dir), box, seeds, with_parents=with_parents)
+    measured = Measured(spark, ("stops_in_box", "seed_trips"))
+    return cut_by_bbox(read_feed_parquet(spark, feed_dir), box, measured, with_parents=with_parents)
 
 
 def stops_in_bbox(spark: SparkSession, feed_dir: str, box: str = defaults.BOX) -> DataFrame:
     """Distinct ids of stops inside the box: the seed of the box cut."""
-    return box_cut(spark, feed_dir, box).sets["stops_in_box"]
+    return seeds.stops_in_box(read_feed_parquet(spark, feed_dir, ("stops",))["stops"], BBox.parse(box))
 
 
 def bbox_seed_trips(spark: SparkSession, feed_dir: str, box: str = defaults.BOX) -> DataFrame:
@@ -113,7 +114,9 @@ def bbox_shapes(spark: SparkSession, feed_dir: str, box: str = defaults.BOX) ->
 
 
 def bbox_feed_info(spark: SparkSession, feed_dir: str, box: str = defaults.BOX) -> DataFrame:
-    return box_cut(spark, feed_dir, box).table("feed_info")
+    """The feed description, which a box cut carries over unchanged."""
+    BBox.parse(box)
+    return read_feed_parquet(spark, feed_dir, ("feed_info",))["feed_info"]
 
 
 def bbox_calendar(spark: SparkSession, feed_dir: str, box: str = defaults.BOX) -> DataFrame:

@@ -87,17 +87,13 @@ FEED_TYPE_CHECK_SQL = "\nUNION ALL ".join(
 
 
 def service_date_range(spark: SparkSession, feed_dir: str) -> DataFrame:
-    """Earliest valid calendar start and latest valid end, as ``YYYY-MM-DD 00:00:00``."""
+    """Earliest valid calendar start and latest valid end, as ``YYYY-MM-DD 00:00:00``; printed and returned."""
     feed = read_feed_parquet(spark, feed_dir, ("calendar",))
-    return reports.service_date_range(feed["calendar"])
-
-
-def print_service_date_range(spark: SparkSession, feed_dir: str) -> tuple[str | None, str | None]:
-    """The metadata report: print the two bounds and return them."""
-    row = service_date_range(spark, feed_dir).first()
+    bounds = reports.service_date_range(feed["calendar"])
+    row = bounds.first()
     print(f"Service start date: {row['service_start']}")
     print(f"Service end date: {row['service_end']}")
-    return row["service_start"], row["service_end"]
+    return bounds
 
 
 def feed_summary(spark: SparkSession, feed_dir: str) -> DataFrame:

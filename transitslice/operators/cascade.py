@@ -16,6 +16,7 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from ..feed import Feed
 from .semijoin import ids, keep_both_in, keep_in, union_ids
@@ -77,6 +78,9 @@ def follow(feed: Feed, trips: DataFrame, trip_ids: DataFrame, tables: dict[str,
             agency_ids = ids(routes, "agency_id", scope=sc)
             sets["agencies"] = agency_ids
             tables["agency"] = keep_in(feed["agency"], "agency_id", agency_ids, sc)
+            if sc:  # feeds of a collection whose routes name no agency have just one: keep it
+                unnamed = routes.groupBy(*sc).agg(F.max("agency_id").alias("named")).where("named is null").select(*sc)
+                tables["agency"] = tables["agency"].unionByName(feed["agency"].join(unnamed, list(sc), "left_semi"))
         else:
             # A feed of one agency may leave agency_id out of routes: keep the agency.
             tables["agency"] = feed["agency"]

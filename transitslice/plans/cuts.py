@@ -124,7 +124,9 @@ def cut_bbox_then_date(feed: Feed, box: BBox | str, start: str, end: str, reuse:
         return reuse(name, df) if name in ("stops_in_box", "seed_trips") else df
 
     first = cut_by_bbox(feed, box, seeds_only)
-    second = cut_by_date(first.feed, start, end, reuse, with_parents)
+    # What the date cut keeps lies within the box cut, so only its seeds need the box.
+    seeds = {role: first.feed[role] for role in ("trips", "calendar", "calendar_dates")}
+    second = cut_by_date(feed.replace(**seeds), start, end, reuse, with_parents)
     sets = dict(second.sets)
     sets["box_trips"] = first.sets["seed_trips"]
     sets["box_services"] = first.sets["services"]

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from ..feed import Feed
 from ..operators.reports import cut_counts
-from ..schema import WRITE_ORDER
+from ..schema import SCHEMAS, WRITE_ORDER
 from ..session import broadcast_limit, coalesced_caches, keep
 from ..sources import fs
 from ..sources.csv import check_output, write_table_csv
@@ -123,6 +123,11 @@ def write_tables(tables: dict[str, DataFrame], output: str, parallel: int = 4,
         log.info("wrote %s: %d rows", name, rows)
         return name, rows
 
+    # Tables of an earlier feed in this folder that the new one lacks keep only a header.
+    spark = next(iter(tables.values())).sparkSession
+    for name in fs.list_names(spark, output):
+        if name[:-4] in SCHEMAS and name.endswith(".txt") and name[:-4] not in tables:
+            write_table_csv(spark.createDataFrame([], SCHEMAS[name[:-4]]), fs.join(output, name))
     with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
         return dict(pool.map(one, names))
 

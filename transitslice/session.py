@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -16,9 +15,7 @@ from .errors import ParameterError
 def checkpoint_dir(spark: SparkSession) -> str | None:
     """The shared checkpoint folder the cluster names.
 
-    Read from the session. Only a local-mode session without one (a single
-    machine, where a local folder is shared by construction) gets a fresh
-    temporary folder; on a cluster an unset folder stays unset.
+    Read from the session; an unset folder stays unset.
     """
     sc = spark.sparkContext
     jdir = sc._jsc.sc().getCheckpointDir()
@@ -28,9 +25,6 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
     if value:
         sc.setCheckpointDir(value)
         return sc._jsc.sc().getCheckpointDir().get()
-    if sc.master.startswith("local"):
-        sc.setCheckpointDir(tempfile.mkdtemp(prefix="transitslice-"))
-        return sc._jsc.sc().getCheckpointDir().get()
     return None
 
 

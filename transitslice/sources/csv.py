@@ -91,10 +91,12 @@ def _typed(raw: Column, dtype: T.DataType, label: str, lenient: bool) -> Column:
 
 
 def read_table_csv(spark: SparkSession, path: str, role: str, multi_line: bool = True,
-                   lenient: bool = False, null_texts: tuple[str, ...] = ()) -> DataFrame:
+                   lenient: bool = False, null_texts: tuple[str, ...] = (), typed: bool = True) -> DataFrame:
     """Read one table file (or folder of parts) into its declared layout.
 
-    Declared columns come first in declared order (absent ones as nulls),
+    With ``typed`` off, the table keeps the file's own columns in their order,
+    every value as the text it is: the form in which a cut passes rows on.
+    Otherwise declared columns come first in declared order (absent ones as nulls),
     undeclared extra columns follow as text. ``multi_line`` allows newlines
     inside quoted fields; it makes each file a single split, so turn it off
     for one huge file known to hold no such newlines. ``null_texts`` (for
@@ -106,6 +108,8 @@ def read_table_csv(spark: SparkSession, path: str, role: str, multi_line: bool =
     raw = raw.toDF(*names)
     if null_texts:
         raw = raw.select([F.when(~F.col(f"`{n}`").isin(*null_texts), F.col(f"`{n}`")).alias(n) for n in names])
+    if not typed:
+        return raw
     schema = SCHEMAS[role]
     declared = set(schema.fieldNames())
     cols = []
@@ -120,13 +124,13 @@ def read_table_csv(spark: SparkSession, path: str, role: str, multi_line: bool =
 
 
 def read_feed_csv(spark: SparkSession, folder: str, multi_line: bool | dict[str, bool] = True,
-                  lenient: bool = False, null_texts: tuple[str, ...] = ()) -> Feed:
+                  lenient: bool = False, null_texts: tuple[str, ...] = (), typed: bool = True) -> Feed:
     """Open every known table of a CSV feed folder; unknown files are ignored (logged)."""
     found = scan_feed_folder(spark, folder)
     tables = {}
     for role, path in found.paths.items():
         ml = multi_line.get(role, True) if isinstance(multi_line, dict) else multi_line
-        tables[role] = read_table_csv(spark, path, role, ml, lenient, null_texts)
+        tables[role] = read_table_csv(spark, path, role, ml, lenient, null_texts, typed)
     return Feed(tables)
 
 
@@ -144,13 +148,15 @@ def write_table_csv(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()
 
     ``rows`` (and any extra aggregate ``metrics``) are observed while writing,
     with no second pass over the data. ``partition_by`` writes one sub-folder
-    per value and replaces only the sub-folders this write produces.
+    per value, with rows of one value gathered so that it gets few files.
     """
     obs = Observation()
+    if partition_by:
+        df = df.hint("rebalance", *partition_by)
     out = _for_csv(df).observe(obs, F.count(F.lit(1)).alias("rows"), *metrics)
     writer = out.write.mode("overwrite").options(**WRITE_OPTIONS)
     if partition_by:
-        writer = writer.partitionBy(*partition_by).option("partitionOverwriteMode", "dynamic")
+        writer = writer.partitionBy(*partition_by).option("partitionOverwriteMode", "static")
     writer.csv(path)
     return {k: int(v or 0) for k, v in obs.get.items()}
 

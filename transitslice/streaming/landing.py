@@ -22,7 +22,7 @@ from ..operators.cascade import Reuse
 from ..plans.cuts import Cut
 from ..plans.extract import run_cut
 from ..sources import fs
-from ..sources.archives import read_staged_feeds, unpack, write_staged
+from ..sources.archives import ARCHIVES, read_staged_feeds, unpack, write_staged
 
 
 # The fixed layout of Spark's binary file source.
@@ -43,7 +43,7 @@ def cut_landing_feeds(spark: SparkSession, landing: str, output: str, checkpoint
     otherwise the stream keeps watching the folder.
     """
     arriving = (spark.readStream.format("binaryFile").schema(BINARY_FILE_SCHEMA)
-                .option("pathGlobFilter", "*.zip")
+                .option("pathGlobFilter", ARCHIVES)
                 .option("maxFilesPerTrigger", max_files_per_trigger)
                 .load(landing))
 
