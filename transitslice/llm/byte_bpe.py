@@ -17,9 +17,10 @@ from tokenizers import Tokenizer
 
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 UNIT = re.compile(r"\s*\S+|\s+")
-UNEVEN = re.compile(r"\s |^ |\s$")
+# White space before a space: such texts cannot simply be split at spaces.
+DOUBLE = re.compile(r"\s ")
 # Remembered units; at the bound the memory starts afresh.
-UNITS_KEPT = 400_000
+UNITS_KEPT = 300_000
 
 
 def byte_of_character() -> dict[str, int]:
@@ -69,10 +70,12 @@ class ByteBpe:
 
     def encode(self, text: str) -> bytes:
         """Ids of a whole text as little-endian 32-bit integers."""
-        if UNEVEN.search(text):
+        if not text:
+            return b""
+        if text[0] == " " or text[-1].isspace() or DOUBLE.search(text):
             return b"".join(map(self.plain.__getitem__, UNIT.findall(text)))
         first, *rest = text.split(" ")
-        return (self.plain[first] if first else b"") + b"".join(map(self.spaced.__getitem__, rest))
+        return self.plain[first] + b"".join(map(self.spaced.__getitem__, rest))
 
 
 @lru_cache(maxsize=2)
