@@ -28,7 +28,7 @@ SPACE = "▁"
 UNIT = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
 # Longer units (texts without spaces) take too many rounds; the library encodes them.
 LONG_UNIT = 200
-UNITS_KEPT = 400_000
+UNITS_KEPT = 1_000_000
 CHUNK_CHARS = 1_000_000
 
 
