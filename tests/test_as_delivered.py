@@ -95,7 +95,12 @@ def test_many_regions_with_number_like_names(spark, scratch):
             for table in ("stop_times", "stops", "trips", "agency", "feed_info"):
                 assert got[name, table] == single[table].count(), (name, table)
         assert ("north", "shapes") not in got
-    assert not os.path.exists(os.path.join(scratch, "stops.txt", "region=all"))
+    assert not os.path.exists(os.path.join(scratch, "region=all"))
+    for region, box in boxes[:3]:  # each folder is the feed that a cut of this box writes
+        single, own = os.path.join(scratch, f"single-{region}"), open_feed(spark, os.path.join(scratch, f"region={region}"))
+        run_cut(spark, lambda k, box=box: cut_by_bbox(feed, box, k), single)
+        for table, rows in open_feed(spark, single).items():
+            assert own[table].columns == rows.columns and sorted(map(repr, own[table].collect())) == sorted(map(repr, rows.collect()))
 
 
 def test_chained_cut_finds_its_seeds_once_per_seeding_table(spark):

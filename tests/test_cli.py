@@ -25,4 +25,4 @@ def test_cli_regions(spark, scratch, capsys):
     src = data_dir("sf0.001")
     assert main(["extract-regions", src, out, "--region", "a=2.6,44.45,2.8,44.6",
                  "--region", "b=2.75,44.0,3.5,44.5"]) == 0
-    assert os.path.isdir(os.path.join(out, "stop_times.txt", "region=b"))
+    assert os.path.isdir(os.path.join(out, "region=b", "file=stop_times.txt"))

@@ -24,6 +24,8 @@ class Feed(Mapping[str, DataFrame]):
     # Columns that tell feeds of a collection apart (e.g. ``feed_id``); ids
     # are matched within them.
     scope: tuple[str, ...] = ()
+    # Of a collection: scope of the feeds whose routes have no agency_id column.
+    unnamed_agency: DataFrame | None = None
 
     def __getitem__(self, role: str) -> DataFrame:
         try:
@@ -62,7 +64,7 @@ class Feed(Mapping[str, DataFrame]):
                 merged.pop(role, None)
             else:
                 merged[role] = df
-        return Feed(merged, self.scope)
+        return Feed(merged, self.scope, self.unnamed_agency)
 
     def roles(self) -> list[str]:
         """Roles held, in the canonical role order, unknown roles last."""

@@ -8,6 +8,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 
 from ..operators import reports, typed
+from ..operators.service_days import trips_per_date
 from ..session import work_dir
 from ..sources import fs
 from ..sources.parquet import read_feed_parquet
@@ -86,6 +87,19 @@ FEED_TYPE_CHECK_SQL = "\nUNION ALL ".join(
 )
 
 
+TRIPS_PER_SERVICE_DATE_SQL = f"""WITH weekly AS (
+  SELECT service_id, unnest(generate_series({strict_date_sql('start_date')}, {strict_date_sql('end_date')}, INTERVAL 1 DAY))::DATE AS d,
+    [sunday, monday, tuesday, wednesday, thursday, friday, saturday] AS days
+  FROM calendar
+), running AS (
+  SELECT service_id, d FROM weekly WHERE days[dayofweek(d) + 1] = 1
+  UNION SELECT service_id, {strict_date_sql('date')} FROM calendar_dates WHERE exception_type = 1 AND {strict_date_sql('date')} IS NOT NULL
+  EXCEPT SELECT service_id, {strict_date_sql('date')} FROM calendar_dates WHERE exception_type = 2
+)
+SELECT d AS service_date, count(DISTINCT r.service_id) AS services, count(DISTINCT trip_id) AS trips
+FROM running r LEFT JOIN trips t ON t.service_id = r.service_id GROUP BY d"""
+
+
 def service_date_range(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Earliest valid calendar start and latest valid end, as ``YYYY-MM-DD 00:00:00``; printed and returned."""
     feed = read_feed_parquet(spark, feed_dir, ("calendar",))
@@ -96,6 +110,12 @@ def service_date_range(spark: SparkSession, feed_dir: str) -> DataFrame:
     return bounds
 
 
+def trips_per_service_date(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Services and trips running on each date: (service_date, services, trips)."""
+    feed = read_feed_parquet(spark, feed_dir, ("calendar", "calendar_dates", "trips"))
+    return trips_per_date(feed["calendar"], feed["calendar_dates"], feed["trips"])
+
+
 def feed_summary(spark: SparkSession, feed_dir: str) -> DataFrame:
     return reports.feed_summary(read_feed_parquet(spark, feed_dir))
 

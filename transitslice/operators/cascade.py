@@ -78,11 +78,12 @@ def follow(feed: Feed, trips: DataFrame, trip_ids: DataFrame, tables: dict[str,
             agency_ids = ids(routes, "agency_id", scope=sc)
             sets["agencies"] = agency_ids
             tables["agency"] = keep_in(feed["agency"], "agency_id", agency_ids, sc)
-            if sc:  # feeds of a collection whose routes name no agency have just one: keep it
-                unnamed = routes.groupBy(*sc).agg(F.max("agency_id").alias("named")).where("named is null").select(*sc)
-                tables["agency"] = tables["agency"].unionByName(feed["agency"].join(unnamed, list(sc), "left_semi"))
+            if feed.unnamed_agency is not None:
+                # A feed of one agency may leave agency_id out of routes: keep the agency.
+                whole = feed["agency"].join(feed.unnamed_agency, list(sc), "left_semi")
+                sets["agencies"] = union_ids(agency_ids, ids(whole, "agency_id", scope=sc))
+                tables["agency"] = tables["agency"].unionByName(whole)
         else:
-            # A feed of one agency may leave agency_id out of routes: keep the agency.
             tables["agency"] = feed["agency"]
             sets["agencies"] = ids(feed["agency"], "agency_id", scope=sc)
     if shapes is not None:

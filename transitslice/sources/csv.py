@@ -55,7 +55,8 @@ def scan_feed_folder(spark: SparkSession, folder: str) -> FeedFolder:
     for name in fs.list_names(spark, folder):
         if name.startswith((".", "_")):
             continue
-        stem = name[:-4] if name.endswith(".txt") else None
+        # a feed of a written collection has its tables in folders file=<role>.txt
+        stem = name.removeprefix("file=")[:-4] if name.endswith(".txt") else None
         if stem in ROLES:
             paths[stem] = fs.join(folder, name)
         else:
@@ -134,7 +135,7 @@ def read_feed_csv(spark: SparkSession, folder: str, multi_line: bool | dict[str,
     return Feed(tables)
 
 
-def _for_csv(df: DataFrame) -> DataFrame:
+def without_nan(df: DataFrame) -> DataFrame:
     """Doubles: NaN is written as an empty field, like a missing value."""
     cols = [F.when(~F.isnan(F.col(f"`{f.name}`")), F.col(f"`{f.name}`")).alias(f.name)
             if isinstance(f.dataType, (T.DoubleType, T.FloatType)) else F.col(f"`{f.name}`")
@@ -153,7 +154,7 @@ def write_table_csv(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()
     obs = Observation()
     if partition_by:
         df = df.hint("rebalance", *partition_by)
-    out = _for_csv(df).observe(obs, F.count(F.lit(1)).alias("rows"), *metrics)
+    out = without_nan(df).observe(obs, F.count(F.lit(1)).alias("rows"), *metrics)
     writer = out.write.mode("overwrite").options(**WRITE_OPTIONS)
     if partition_by:
         writer = writer.partitionBy(*partition_by).option("partitionOverwriteMode", "static")

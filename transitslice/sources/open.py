@@ -32,7 +32,7 @@ def open_feed(spark: SparkSession, path: str, staging: str | None = None,
     names = set(fs.list_names(spark, path))
     if any(f"{r}.parquet" in names for r in ROLES):
         return read_feed_parquet(spark, path)
-    if any(f"{r}.txt" in names for r in ROLES):
+    if any(n in names for r in ROLES for n in (f"{r}.txt", f"file={r}.txt")):
         return read_feed_csv(spark, path, multi_line, typed=False)
     if any(n.lower().endswith(".zip") for n in names):
         return read_staged_feeds(spark, stage_archives(spark, path, staging or work_dir(spark, "staged-feeds")))
