@@ -12,7 +12,7 @@ the merge order of BPE, so the ids equal those of the sentencepiece library.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterable
+from collections.abc import Collection
 from functools import lru_cache
 
 import numpy as np
@@ -25,11 +25,12 @@ from .shared import table, tokenizer_path
 
 MODEL = "piece_bpe_32k.model"
 SPACE = "▁"
-UNIT = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
+UNIT = re.compile(" *[^ ]+| +")
 # Longer units (texts without spaces) take too many rounds; the library encodes them.
 LONG_UNIT = 200
-UNITS_KEPT = 1_000_000
-CHUNK_CHARS = 1_000_000
+# Remembered units of each of two generations; units still in use move on to the younger one.
+UNITS_KEPT = 300_000
+CHUNK_CHARS = 400_000
 
 
 def suffix_ranks(codes: np.ndarray, length: int) -> np.ndarray:
@@ -62,6 +63,7 @@ class PieceCodec:
         for row, i in enumerate(long):
             self.letters[row, : self.lengths[row]] = [ord(c) for c in pieces[i]]
         self.units: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
         self.as_bytes = [bytes([i - self.bytes_first]) if lib.is_byte(i) else b"" if lib.is_control(i)
                          else " ⁇ ".encode() if lib.is_unknown(i) else p.replace(SPACE, " ").encode() for i, p in enumerate(pieces)]
 
@@ -123,6 +125,7 @@ class PieceCodec:
         """Encode units and remember them."""
         text = "\0".join(units) + "\0"
         codes = np.frombuffer(text.encode("utf-32-le"), "<u4").astype(np.int64)
+        codes[codes == ord(" ")] = ord(SPACE)
         breaks = codes == 0
         unit = np.cumsum(breaks) - breaks
         at, symbol = self.relax(codes, unit)
@@ -136,15 +139,26 @@ class PieceCodec:
                 ids[n] += [known] if known is not None else [self.bytes_first + b for b in chr(code).encode()]
         self.units.update((u, np.array(x, "<u4").tobytes()) for u, x in zip(units, ids))
 
-    def encode(self, texts: Iterable[str | None]) -> list[bytes]:
+    @staticmethod
+    def split(text: str | None) -> list[str]:
+        """Units of a text, each beginning with a space."""
+        return UNIT.findall(" " + text.replace(SPACE, " ")) if text else []
+
+    def encode(self, texts: Collection[str | None]) -> list[bytes]:
         """Ids of every text as little-endian 32-bit integers; none for a null or empty text."""
-        split = [UNIT.findall(SPACE + t.replace(" ", SPACE)) if t else [] for t in texts]
         if len(self.units) > UNITS_KEPT:
-            self.units.clear()
+            self.older, self.units = self.units, {}
+        # texts are split twice, as their units together take many times the room of the texts
+        missing = set()
+        for text in texts:
+            missing.update(u for u in self.split(text) if u not in self.units)
         new, size = [], 0
-        for u in {u for units in split for u in units}.difference(self.units):
+        for u in missing:
+            if (known := self.older.get(u)) is not None:
+                self.units[u] = known
+                continue
             if len(u) > LONG_UNIT or "\0" in u:
-                # every unit begins with a space mark, which the library puts there itself
+                # every unit begins with a space, which the library puts there itself
                 self.units[u] = np.array(self.library.encode(u[1:]), "<u4").tobytes()
                 continue
             new.append(u)
@@ -154,7 +168,7 @@ class PieceCodec:
                 new, size = [], 0
         if new:
             self.add_units(new)
-        return [b"".join(map(self.units.__getitem__, units)) for units in split]
+        return [b"".join(map(self.units.__getitem__, self.split(t))) for t in texts]
 
     def decode(self, ids: bytes) -> str:
         """Text of encoded ids, without the space mark that encoding puts first."""
