@@ -29,7 +29,7 @@ UNIT = re.compile(" *[^ ]+| +")
 # Longer units (texts without spaces) take too many rounds; the library encodes them.
 LONG_UNIT = 200
 # Remembered units of each of two generations; units still in use move on to the younger one.
-UNITS_KEPT = 300_000
+UNITS_KEPT = 600_000
 CHUNK_CHARS = 400_000
 
 
@@ -42,7 +42,7 @@ def suffix_ranks(codes: np.ndarray, length: int) -> np.ndarray:
         ahead[:-known] = rank[known:]
         _, rank = np.unique(rank * (len(codes) + 2) + ahead, return_inverse=True)
         rank, known = rank.astype(np.int64) + 1, known * 2
-    return np.argsort(rank, kind="stable")
+    return np.sort(rank * len(codes) + np.arange(len(codes))) % len(codes)
 
 
 class PieceCodec:
@@ -92,8 +92,9 @@ class PieceCodec:
         rank = np.repeat(np.arange(len(sizes)), sizes)
         inside = np.arange(sizes.sum()) - np.repeat(np.cumsum(sizes) - sizes, sizes)
         position = suffixes[np.repeat(begin, sizes) + inside]
-        order = np.argsort(position, kind="stable")
-        return position[order], rank[order]
+        # plain numbers sort much faster than their positions do
+        edges = np.sort(position * len(sizes) + rank)
+        return edges // len(sizes), edges % len(sizes)
 
     def relax(self, codes: np.ndarray, unit: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Starts of the final symbols and their merge ranks (-1: a single character)."""
