@@ -127,6 +127,20 @@ def test_likelihood_prefers_what_the_corpus_says(spark):
     assert mean[0] == pytest.approx(mean[399], abs=1e-4)
 
 
+def test_rare_words_have_probabilities_of_their_own(spark, monkeypatch):
+    monkeypatch.setattr(masked_lm, "WORDS", masked_lm.OTHER_WORDS + 2)  # only "a" and "b" get ids of their own
+    ids = masked_lm.WordIds([])
+    often, once = next((f"x{i}", f"x{j}") for i in range(99) for j in range(i) if ids[f"x{i}"] == ids[f"x{j}"])
+    rows = [(1, "a b " * 20)] * 9 + [(2, f"a {often} b")] * 7 + [(3, f"a {once} b"), (3, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    words = masked_lm.corpus_vocabulary(docs)
+    monkeypatch.undo()
+    scored = masked_lm.score_documents(docs, words, masked_lm.first_parameters()).collect()
+    sums = {(r.doc_id, r.text): r.masked_lm.log_probability for r in scored}
+    assert len(scored) == len(rows) and words == ["a", "b"]
+    assert sums[2, f"a {often} b"] - sums[3, f"a {once} b"] == pytest.approx(np.log(7), abs=1e-4)
+
+
 def test_speakers_over_cut_transcripts(spark, monkeypatch):
     rng = random.Random(2)
     rows = [(1, i, rng.choice(["Human", None, "ai", "odd"]), "y" * rng.choice([3, 40, 800])) for i in range(700)]

@@ -3,7 +3,9 @@
 A small network sees the words on both sides of a position and predicts the
 word there. The sum of the log-probabilities of all words of a document, each
 given its neighbours, is the document's pseudo-likelihood. The vocabulary comes
-from counts over the whole corpus. Every task trains a copy of the network on
+from counts over the whole corpus. Rarer words share ids in the network; each has
+its own part of the probability of its id, by the counts of all words, which stay
+a table and are joined by shuffle. Every task trains a copy of the network on
 its own documents; the copies are averaged, weighted by the words they saw, and
 the average starts the next round. The network has a fixed size; the words it
 learns from are a fixed share of each document, so they grow with the corpus.
@@ -12,7 +14,8 @@ learns from are a fixed share of each document, so they grow with the corpus.
 from __future__ import annotations
 
 import zlib
-from collections.abc import Iterator
+from collections import Counter
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -21,7 +24,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .shared import table
+from .shared import stored, table
 
 CLASSES = MEMBERS = 64
 WORDS = CLASSES * MEMBERS
@@ -54,7 +57,15 @@ class WordIds(dict):
         return WORDS - OTHER_WORDS + zlib.crc32(word.encode("utf-8", "replace")) % OTHER_WORDS
 
     def of(self, text: str | None) -> np.ndarray:
-        return np.fromiter(map(self.__getitem__, (text or "").lower().split()), np.int32)
+        return np.fromiter(map(self.__getitem__, split_words(text)), np.int32)
+
+    def rare(self, text: str | None) -> str:
+        """The words outside the vocabulary, joined by spaces."""
+        return " ".join([w for w in split_words(text) if w not in self])
+
+
+def split_words(text: str | None) -> list[str]:
+    return (text or "").lower().split()
 
 
 def first_parameters() -> Parameters:
@@ -137,11 +148,39 @@ def windows(ids: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     return line[at[:, None] + np.array(sides)], line[at]
 
 
+def word_counts(docs: DataFrame, text_col: str = "text") -> DataFrame:
+    """How often every word stands in all texts: (word, n)."""
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for part in batches:
+            for i in range(0, len(part), 2000):
+                counts = Counter()
+                for text in part["text"].iloc[i:i + 2000]:
+                    counts.update(split_words(text))
+                yield pd.DataFrame({"word": pd.Series(list(counts), dtype=object), "n": np.fromiter(counts.values(), np.int64)})
+
+    words = docs.select(F.col(text_col).alias("text")).mapInPandas(count, "word string, n long")
+    return words.groupBy("word").agg(F.sum("n").alias("n"))
+
+
+def most_frequent(counts: DataFrame) -> list[str]:
+    """The words that get an id of their own, most frequent first."""
+    return [row["word"] for row in counts.orderBy(F.desc("n"), "word").limit(WORDS - OTHER_WORDS).collect()]
+
+
 def corpus_vocabulary(docs: DataFrame, text_col: str = "text") -> list[str]:
     """The most frequent words of all texts, most frequent first."""
-    words = docs.select(F.explode(F.split(F.lower(text_col), r"\s+")).alias("word")).where("word != ''")
-    top = words.groupBy("word").count().orderBy(F.desc("count"), "word").limit(WORDS - OTHER_WORDS)
-    return [row["word"] for row in top.collect()]
+    return most_frequent(word_counts(docs, text_col))
+
+
+def shared_id_counts(counts: DataFrame, vocabulary: list[str]) -> np.ndarray:
+    """How often the words of every shared id occur together."""
+    own = counts.sparkSession.createDataFrame([(w,) for w in vocabulary], "word string")
+    rare = counts.join(F.broadcast(own), "word", "left_anti")
+    sums = rare.groupBy((F.crc32(F.col("word").cast("binary")) % OTHER_WORDS).alias("id")).agg(F.sum("n").alias("n"))
+    out = np.zeros(OTHER_WORDS)
+    for row in sums.collect():
+        out[row["id"]] = row["n"]
+    return out
 
 
 def averaged(copies: DataFrame) -> np.ndarray:
@@ -188,36 +227,54 @@ def train_masked_model(docs: DataFrame, vocabulary: list[str], rounds: int = ROU
     return parameters
 
 
-def score_documents(docs: DataFrame, vocabulary: list[str], parameters: Parameters, text_col: str = "text") -> DataFrame:
+def score_documents(docs: DataFrame, vocabulary: list[str], parameters: Parameters, text_col: str = "text",
+                    counts: DataFrame | None = None, keep: Sequence[str] | None = None) -> DataFrame:
     """``docs`` with a struct ``masked_lm``: n_words, and log_probability summed over them.
 
     A null or empty text has no words and the sum 0. A column of that name is replaced.
+    A rare word has the probability of its shared id times its part of the id's
+    occurrences in ``counts``, by default those of ``docs``; a word that is not in
+    there counts as seen once. ``keep`` names the columns to return, by default all.
     """
-    model = docs.sparkSession.sparkContext.broadcast((vocabulary, parameters))
+    if counts is None:
+        counts = stored(word_counts(docs, text_col), "word-counts")
+    part_of_id = np.zeros(WORDS)
+    part_of_id[-OTHER_WORDS:] = -np.log(np.maximum(shared_id_counts(counts, vocabulary), 1))
+    model = docs.sparkSession.sparkContext.broadcast((vocabulary, parameters, part_of_id))
 
-    @F.pandas_udf("n_words long, log_probability double")
+    @F.pandas_udf("n_words long, log_probability double, rare string")
     def score(texts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        ids, net = WordIds(model.value[0]), Network(model.value[1])
+        ids, net, once = WordIds(model.value[0]), Network(model.value[1]), model.value[2]
         for batch in texts:
             sizes, sums = [], []
             for i in range(0, len(batch), 100):
                 own = [ids.of(t) for t in batch.iloc[i:i + 100]]
                 around, target = windows(own)
                 logs = [net.log_probability(around[j:j + 4 * CHUNK], target[j:j + 4 * CHUNK]) for j in range(0, len(target), 4 * CHUNK)]
-                total = np.concatenate([[0.0], *logs]).cumsum(dtype=np.float64)
+                total = np.concatenate([[0.0], np.concatenate([[], *logs]) + once[target]]).cumsum(dtype=np.float64)
                 ends = np.cumsum([len(x) for x in own])
                 sizes += [len(x) for x in own]
                 sums += (total[ends] - total[ends - [len(x) for x in own]]).tolist()
-            yield pd.DataFrame({"n_words": np.array(sizes, np.int64), "log_probability": np.array(sums, np.float64)})
+            yield pd.DataFrame({"n_words": np.array(sizes, np.int64), "log_probability": np.array(sums, np.float64),
+                                "rare": pd.Series([ids.rare(t) for t in batch], dtype=object)})
 
-    return docs.withColumn("masked_lm", score(F.col(text_col)))
+    names = [c for c in (docs.columns if keep is None else keep) if c != "masked_lm"]
+    scored = docs.withColumn("masked_lm", score(F.col(text_col))).select(*names, "masked_lm", F.monotonically_increasing_id().alias("_row"))
+    scored = stored(scored, "scored-documents")
+    # the log of a word seen once is 0, so only repeated words add to the sum
+    rare = scored.select("_row", F.explode(F.split("masked_lm.rare", " ")).alias("word"))
+    more = rare.join(counts.where("n > 1").hint("shuffle_hash"), "word").groupBy("_row").agg(F.sum(F.log("n")).alias("_more"))
+    total = F.col("masked_lm.log_probability") + F.coalesce("_more", F.lit(0.0))
+    return scored.join(more.hint("merge"), "_row", "left").select(
+        *names, F.struct(F.col("masked_lm.n_words").alias("n_words"), total.alias("log_probability")).alias("masked_lm"))
 
 
 def document_likelihoods(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Pseudo-likelihood of every document under a network trained on all of them."""
     docs = table(spark, sf_dir, "documents")
-    vocabulary = corpus_vocabulary(docs)
-    scored = score_documents(docs.select("doc_id", "text"), vocabulary, train_masked_model(docs, vocabulary))
+    counts = stored(word_counts(docs), "word-counts")
+    vocabulary = most_frequent(counts)
+    scored = score_documents(docs, vocabulary, train_masked_model(docs, vocabulary), counts=counts, keep=["doc_id"])
     total, words = F.col("masked_lm.log_probability"), F.col("masked_lm.n_words")
     return scored.select("doc_id", words.alias("n_words"), total.alias("log_probability"),
                          (total / F.nullif(words, F.lit(0))).alias("mean_log_probability"))
