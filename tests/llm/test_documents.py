@@ -127,6 +127,15 @@ def test_likelihood_prefers_what_the_corpus_says(spark):
     assert mean[0] == pytest.approx(mean[399], abs=1e-4)
 
 
+def test_every_word_is_learned(spark):
+    text = " ".join(f"w{i}" for i in range(15))
+    docs = spark.createDataFrame([(i, f"{text} end{i % 16}") for i in range(6000)], "doc_id long, text string").coalesce(1)
+    words = masked_lm.corpus_vocabulary(docs)
+    net = masked_lm.Network(masked_lm.train_masked_model(docs, words))
+    logs = net.log_probability(*masked_lm.windows([masked_lm.WordIds(words).of(text)]))
+    assert logs.min() > -2  # about -8.3 without learning
+
+
 def test_rare_words_have_probabilities_of_their_own(spark, monkeypatch):
     monkeypatch.setattr(masked_lm, "WORDS", masked_lm.OTHER_WORDS + 2)  # only "a" and "b" get ids of their own
     ids = masked_lm.WordIds([])

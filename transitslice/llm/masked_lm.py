@@ -7,8 +7,8 @@ from counts over the whole corpus. Rarer words share ids in the network; each ha
 its own part of the probability of its id, by the counts of all words, which stay
 a table and are joined by shuffle. Every task trains a copy of the network on
 its own documents; the copies are averaged, weighted by the words they saw, and
-the average starts the next round. The network has a fixed size; the words it
-learns from are a fixed share of each document, so they grow with the corpus.
+the average starts the next round. The network has a fixed size; it learns from
+every word of the corpus once, spread over the rounds.
 """
 
 from __future__ import annotations
@@ -33,8 +33,6 @@ OTHER_WORDS = 256
 SIDE = 2
 EMBEDDING, HIDDEN = 16, 32
 ROUNDS = 2
-# One word in so many is a training target in each round, every round other ones.
-STRIDE = 16
 LEARNING_RATE = 0.1
 CHUNK = 4096
 
@@ -57,7 +55,8 @@ class WordIds(dict):
         return WORDS - OTHER_WORDS + zlib.crc32(word.encode("utf-8", "replace")) % OTHER_WORDS
 
     def of(self, text: str | None) -> np.ndarray:
-        return np.fromiter(map(self.__getitem__, split_words(text)), np.int32)
+        get, missing, words = self.get, self.__missing__, split_words(text)
+        return np.fromiter([missing(w) if (i := get(w)) is None else i for w in words], np.int32, len(words))
 
     def rare(self, text: str | None) -> str:
         """The words outside the vocabulary, joined by spaces."""
@@ -86,9 +85,19 @@ def shaped(values: np.ndarray) -> Parameters:
     return out
 
 
-def log_softmax(x: np.ndarray) -> np.ndarray:
-    x = x - x.max(1, keepdims=True)
-    return x - np.log(np.exp(x).sum(1, keepdims=True))
+def softmax(x: np.ndarray) -> np.ndarray:
+    """Softmax of every row, in place."""
+    x -= x.max(1, keepdims=True)
+    np.exp(x, out=x)
+    x /= x.sum(1, keepdims=True)
+    return x
+
+
+def log_softmax_at(x: np.ndarray, columns: np.ndarray) -> np.ndarray:
+    """Logarithm of the softmax of every row at one column; changes ``x``."""
+    x -= x.max(1, keepdims=True)
+    picked = x[np.arange(len(x)), columns]
+    return picked - np.log(np.exp(x, out=x).sum(1))
 
 
 @dataclass
@@ -103,39 +112,50 @@ class Network:
         hidden[:, :HIDDEN] = np.tanh(seen @ self.p["hidden"])
         return hidden
 
-    def by_class(self, target: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
-        kind = target // MEMBERS
-        order = np.argsort(kind, kind="stable")
-        for rows in np.split(order, np.flatnonzero(np.diff(kind[order])) + 1):
-            if len(rows):
-                yield int(kind[rows[0]]), rows
+    @staticmethod
+    def by_class(target: np.ndarray) -> tuple[np.ndarray, list[tuple[int, slice]]]:
+        """An order of the targets by class, and the slice of every class in it."""
+        kinds = (target // MEMBERS).astype(np.uint8)
+        ends = np.concatenate([[0], np.bincount(kinds, minlength=CLASSES).cumsum()]).tolist()
+        return np.argsort(kinds, kind="stable"), [(k, slice(ends[k], ends[k + 1])) for k in range(CLASSES) if ends[k] < ends[k + 1]]
+
+    def inside(self, hidden: np.ndarray, slices: list[tuple[int, slice]]) -> np.ndarray:
+        """Output for the words of each row's class; rows are ordered by class."""
+        out = np.empty((len(hidden), MEMBERS), np.float32)
+        for kind, rows in slices:
+            np.matmul(hidden[rows], self.p["members"][kind], out=out[rows])
+        return out
 
     def log_probability(self, around: np.ndarray, target: np.ndarray) -> np.ndarray:
         """Log-probability of each target given the ids around it."""
-        hidden = self.forward(around)
-        out = np.take_along_axis(log_softmax(hidden @ self.p["classes"]), (target // MEMBERS)[:, None], 1)[:, 0]
-        for kind, rows in self.by_class(target):
-            inside = log_softmax(hidden[rows] @ self.p["members"][kind])
-            out[rows] += inside[np.arange(len(rows)), target[rows] % MEMBERS]
+        order, slices = self.by_class(target)
+        hidden, kinds, members = self.forward(around[order]), target[order] // MEMBERS, target[order] % MEMBERS
+        logs = log_softmax_at(hidden @ self.p["classes"], kinds) + log_softmax_at(self.inside(hidden, slices), members)
+        out = np.empty_like(logs)
+        out[order] = logs
         return out
 
     def gradients(self, around: np.ndarray, target: np.ndarray) -> Parameters:
         """Mean gradients of the negative log-probability."""
-        n, hidden = len(target), self.forward(around)
-        wrong = np.exp(log_softmax(hidden @ self.p["classes"]))
-        wrong[np.arange(n), target // MEMBERS] -= 1
+        order, slices = self.by_class(target)
+        around, kinds, members = around[order], target[order] // MEMBERS, target[order] % MEMBERS
+        n, hidden, at = len(target), self.forward(around), np.arange(len(target))
+        wrong = softmax(hidden @ self.p["classes"])
+        wrong[at, kinds] -= 1
         g = {"classes": hidden.T @ wrong / n, "members": np.zeros_like(self.p["members"])}
-        back = wrong @ self.p["classes"].T
-        for kind, rows in self.by_class(target):
-            own = np.exp(log_softmax(hidden[rows] @ self.p["members"][kind]))
-            own[np.arange(len(rows)), target[rows] % MEMBERS] -= 1
-            g["members"][kind] = hidden[rows].T @ own / n
-            back[rows] += own @ self.p["members"][kind].T
-        back = back[:, :HIDDEN] * (1 - hidden[:, :HIDDEN] ** 2)
+        back = wrong @ self.p["classes"][:HIDDEN].T
+        own = softmax(self.inside(hidden, slices))
+        own[at, members] -= 1
+        for kind, rows in slices:
+            np.matmul(hidden[rows].T, own[rows], out=g["members"][kind])
+            back[rows] += own[rows] @ self.p["members"][kind, :HIDDEN].T
+        g["members"] /= n
+        back *= 1 - hidden[:, :HIDDEN] ** 2
         seen = self.p["embedding"][around].reshape(n, -1)
         g["hidden"] = seen.T @ back / n
-        g["embedding"] = np.zeros_like(self.p["embedding"])
-        np.add.at(g["embedding"], around.ravel(), (back @ self.p["hidden"].T / n).reshape(-1, EMBEDDING))
+        columns = (back @ (self.p["hidden"].T / n)).reshape(-1, EMBEDDING).T.astype(np.float64, order="C")
+        places = around.ravel().astype(np.int64)
+        g["embedding"] = np.stack([np.bincount(places, c, WORDS + 1) for c in columns], 1).astype(np.float32)
         return g
 
 
@@ -196,7 +216,7 @@ def averaged(copies: DataFrame) -> np.ndarray:
 
 
 def train_masked_model(docs: DataFrame, vocabulary: list[str], rounds: int = ROUNDS, text_col: str = "text") -> Parameters:
-    """Train on all documents by averaging the networks of all tasks after every round."""
+    """Train on every word of all documents by averaging the networks of all tasks after every round."""
     context = docs.sparkSession.sparkContext
     parameters = first_parameters()
     for number in range(rounds):
@@ -207,10 +227,13 @@ def train_masked_model(docs: DataFrame, vocabulary: list[str], rounds: int = ROU
             squares = {k: np.full(s, 1e-6, np.float32) for k, s in SHAPES.items()}
             for part in batches:
                 for i in range(0, len(part), 500):
-                    around, target = windows([ids.of(t) for t in part["text"].iloc[i:i + 500]])
-                    own = np.arange(number * STRIDE // rounds, len(target), STRIDE)
-                    for j in range(0, len(own), CHUNK):
-                        rows = own[j:j + CHUNK]
+                    texts = [ids.of(t) for t in part["text"].iloc[i:i + 500]]
+                    around, target = windows(texts)
+                    # every word is a target in one round; which places of a text come first depends on its words
+                    own = np.flatnonzero(np.concatenate([np.arange(len(x)) + x.sum() for x in texts]) % rounds == number)
+                    steps = -(-len(own) // CHUNK)
+                    for j in range(steps):
+                        rows = own[j::steps]
                         for name, g in net.gradients(around[rows], target[rows]).items():
                             squares[name] += g * g
                             net.p[name] -= LEARNING_RATE * g / np.sqrt(squares[name])
