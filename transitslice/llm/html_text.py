@@ -56,21 +56,17 @@ def page_items(page: str) -> list[Item]:
     """Items of a page: (kind, size, text, inside its article element).
 
     A tag has kind ``<name`` and size 1. A run of text has its number of words
-    as size and kind ``word``, ``link``, or ``apart`` with text None where it
-    belongs to an element that holds no article text. Texts keep their spaces;
-    a block ends at an item with kind ``|``.
+    as size and kind ``word`` or ``link``. Elements that hold no article text
+    give no items, so a region passes over them. Texts keep their spaces; a
+    block ends at an item with kind ``|``.
     """
     items: list[Item] = []
     at, article, links, apart, depth = 0, 0, 0, "", 0
 
     def add(text: str) -> None:
-        text = html.unescape(text)
-        words = len(text.split())
-        if apart:
-            if words:
-                items.append(("apart", words, None, article > 0))
-        elif text:
-            items.append(("link" if links else "word", words, text, article > 0))
+        if not apart:
+            text = html.unescape(text)
+            items.append(("link" if links else "word", len(text.split()), text, article > 0))
 
     while found := TAG.search(page, at):
         if found.start() > at:
@@ -90,7 +86,10 @@ def page_items(page: str) -> list[Item]:
             article = max(0, article + (-1 if closing else 1))
         if name == "a":
             links = 0 if closing else 1
-        items.append((f"<{name}", 1, None, article > 0 and not (name == "article" and not closing)))
+        starts = not apart and not closing and name not in VOID and (
+            name in OUTSIDE or name == "header" and not article or marked(attributes))
+        if not apart and not starts:
+            items.append((f"<{name}", 1, None, article > 0 and not (name == "article" and not closing)))
         if name not in INLINE and not apart:
             items.append(("|", 0, None, article > 0))
         if apart:
@@ -98,7 +97,7 @@ def page_items(page: str) -> list[Item]:
                 depth += -1 if closing else 1
                 if not depth:
                     apart = ""
-        elif not closing and name not in VOID and (name in OUTSIDE or name == "header" and not article or marked(attributes)):
+        elif starts:
             apart, depth = name, 1
     add(page[at:])
     return items
@@ -144,7 +143,7 @@ def learn_weights(pages: DataFrame, html_col: str = "html") -> dict[str, float]:
         .groupBy("kind").agg(F.sum("inside").alias("inside"), F.sum("outside").alias("outside"))
         .orderBy(F.desc(F.col("inside") + F.col("outside")), "kind").limit(500).collect()
     )
-    weights = {"word": WORD_WEIGHT, "link": WORD_WEIGHT / 2, "apart": -WORD_WEIGHT, "|": 0.0}
+    weights = {"word": WORD_WEIGHT, "link": WORD_WEIGHT / 2, "|": 0.0}
     for kind, inside, outside in rows:
         odds = math.log((inside + 1) / (outside + 1))
         if kind.startswith("<"):
