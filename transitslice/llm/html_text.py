@@ -24,7 +24,7 @@ from .shared import table
 TAG = re.compile(
     r"""<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)|<(/?)([a-zA-Z][^\s/>]*+)((?:[^>"']++|"[^"]*"|'[^']*')*+)>|<(/?)([a-zA-Z][^\s/>]*+)([^>]*)(?:>|\Z)""",
     re.S)
-ATTRIBUTE = re.compile(r"""(?<![\w-])(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
+ATTRIBUTE = re.compile(r"""(?<![\w-])(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 # Elements whose content is plain characters up to their end tag, never part of a text.
@@ -38,6 +38,8 @@ INLINE = {
     "time", "tt", "u", "var", "wbr",
 }
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param", "source", "track", "wbr"}
+# Elements that a class, id or role never marks: they hold the page, the article or a heading.
+UNMARKED = {"html", "body", "main", "article", "h1", "h2", "h3", "h4", "h5", "h6"}
 # Words in a class, id or role that mark an element as not belonging to the article.
 MARKS = {
     "ad", "ads", "advert", "adverts", "advertisement", "advertising", "sponsor", "sponsored", "promo", "promotion", "banner",
@@ -56,17 +58,18 @@ def page_items(page: str) -> list[Item]:
     """Items of a page: (kind, size, text, inside its article element).
 
     A tag has kind ``<name`` and size 1. A run of text has its number of words
-    as size and kind ``word`` or ``link``. Elements that hold no article text
+    as size and kind ``word``, ``link``, or ``marked`` where a class, id or role
+    only hints that the element is no part of an article. Elements that hold no article text
     give no items, so a region passes over them. Texts keep their spaces; a
     block ends at an item with kind ``|``.
     """
     items: list[Item] = []
-    at, article, links, apart, depth = 0, 0, 0, "", 0
+    at, article, links, apart, depth, hinted, inner = 0, 0, 0, "", 0, "", 0
 
     def add(text: str) -> None:
         if not apart:
             text = html.unescape(text)
-            items.append(("link" if links else "word", len(text.split()), text, article > 0))
+            items.append(("link" if links else "marked" if hinted else "word", len(text.split()), text, article > 0))
 
     while found := TAG.search(page, at):
         if found.start() > at:
@@ -82,12 +85,15 @@ def page_items(page: str) -> list[Item]:
             continue
         if name in ("article", "main") and apart and apart != name:
             apart = ""  # an element before it was never closed
+        if name in ("article", "main"):
+            hinted = ""
         if name == "article":
             article = max(0, article + (-1 if closing else 1))
         if name == "a":
             links = 0 if closing else 1
-        starts = not apart and not closing and name not in VOID and (
-            name in OUTSIDE or name == "header" and not article or marked(attributes))
+        opens = not apart and not closing and name not in VOID
+        mark = marked(attributes, name == "section" and article > 0) if opens and name not in UNMARKED else 0
+        starts = opens and (name in OUTSIDE or name == "header" and not article or mark == 2)
         if not apart and not starts:
             items.append((f"<{name}", 1, None, article > 0 and not (name == "article" and not closing)))
         if name not in INLINE and not apart:
@@ -99,13 +105,29 @@ def page_items(page: str) -> list[Item]:
                     apart = ""
         elif starts:
             apart, depth = name, 1
+        elif name == hinted:
+            inner += -1 if closing else 1
+            if not inner:
+                hinted = ""
+        elif mark and not hinted:
+            hinted, inner = name, 1
     add(page[at:])
     return items
 
 
-def marked(attributes: str) -> bool:
-    """True if a class, id or role says that the element is no part of an article."""
-    return any(word.lower() in MARKS for value in ATTRIBUTE.findall(attributes) for word in WORD.findall("".join(value)))
+def marked(attributes: str, anchor: bool = False) -> int:
+    """How surely a class, id or role says that the element is no part of an article.
+
+    2 if one consists of such words only, 1 if one has such a word among others,
+    else 0. With ``anchor`` an id may name the topic of a section and counts 1 at most.
+    """
+    sure = 0
+    for name, *values in ATTRIBUTE.findall(attributes):
+        for value in "".join(values).split():
+            hits = [word.lower() in MARKS for word in WORD.findall(value)]
+            if any(hits):
+                sure = max(sure, 2 if all(hits) and not (anchor and name.lower() == "id") else 1)
+    return sure
 
 
 def region_text(items: list[Item], weights: dict[str, float]) -> str:
@@ -150,6 +172,7 @@ def learn_weights(pages: DataFrame, html_col: str = "html") -> dict[str, float]:
             weights[kind] = min(-0.1, max(-5.0, odds + TAG_WEIGHT))
         elif kind in ("word", "link"):
             weights[kind] = min(3.0, max(0.2, odds))
+    weights["marked"] = weights["word"] / 2
     return weights
 
 
