@@ -150,6 +150,53 @@ def test_rare_words_have_probabilities_of_their_own(spark, monkeypatch):
     assert sums[2, f"a {often} b"] - sums[3, f"a {once} b"] == pytest.approx(np.log(7), abs=1e-4)
 
 
+def test_gradients_are_slopes_of_the_loss():
+    rng = np.random.default_rng(8)
+    net = masked_lm.Network(masked_lm.first_parameters())
+    net.p["members"] += rng.standard_normal(net.p["members"].shape).astype(np.float32) * 0.2
+    around, target = rng.integers(0, masked_lm.WORDS + 1, (300, 4)), rng.integers(0, masked_lm.WORDS, 300)
+    slopes = net.gradients(around, target)
+    for name, g in slopes.items():
+        step = 0.05 / np.abs(g).max()
+        loss = [-masked_lm.Network(net.p | {name: net.p[name] + np.float32(k * step) * g}).log_probability(around, target).mean(dtype=float)
+                for k in (1, -1)]
+        assert (loss[0] - loss[1]) / (2 * step) == pytest.approx(float((g.astype(float) ** 2).sum()), rel=0.02), name
+
+
+def test_likelihood_sums_every_word_given_its_neighbours(spark, docs):
+    words = masked_lm.corpus_vocabulary(docs)[:50]
+    net = masked_lm.Network(masked_lm.first_parameters())
+    ids = masked_lm.WordIds(words)
+    rows = docs.collect()
+    seen = Counter(w for r in rows for w in masked_lm.split_words(r.text))
+    together = Counter()
+    for w, n in seen.items():
+        together[ids[w]] += n
+    clash = docs.withColumn("id", F.lit("x")).withColumn("row", F.lit("y")).withColumn("words", F.lit("z"))
+    for most in (masked_lm.COUNTED_WORDS, -masked_lm.WORDS + 20):  # counts held by every task, and joined ones
+        with pytest.MonkeyPatch.context() as patch:
+            patch.setattr(masked_lm, "COUNTED_WORDS", most)
+            got = masked_lm.score_documents(clash, words, net.p).collect()
+        assert len(got) == len(rows)
+        for r in got:
+            own = masked_lm.split_words(r.text)
+            padded = [masked_lm.WORDS] * 2 + [ids[w] for w in own] + [masked_lm.WORDS] * 2
+            want = 0.0
+            for i, w in enumerate(own):
+                sides = np.array([[padded[i], padded[i + 1], padded[i + 3], padded[i + 4]]])
+                want += float(net.log_probability(sides, np.array([ids[w]]))[0]) + (0 if w in words else np.log(seen[w] / together[ids[w]]))
+            assert (r.masked_lm.n_words, r.id, r.row, r.words) == (len(own), "x", "y", "z")
+            assert r.masked_lm.log_probability == pytest.approx(want, abs=2e-3 * max(len(own), 1))
+    assert masked_lm.score_documents(docs.limit(0), words, masked_lm.train_masked_model(docs.limit(0), words)).count() == 0
+
+
+def test_copies_of_many_tasks_are_averaged_in_levels(spark):
+    rows = [(t, p, float(t), np.full(3, t * (p + 1.0) * t).tobytes()) for t in range(1, 200) for p in range(2)]
+    copies = spark.createDataFrame(rows, "task int, part int, weight double, values binary")
+    mean = sum(t * t for t in range(1, 200)) / sum(range(1, 200))
+    assert masked_lm.averaged(copies, 200) == pytest.approx([mean] * 3 + [2 * mean] * 3)
+
+
 def test_speakers_over_cut_transcripts(spark, monkeypatch):
     rng = random.Random(2)
     rows = [(1, i, rng.choice(["Human", None, "ai", "odd"]), "y" * rng.choice([3, 40, 800])) for i in range(700)]

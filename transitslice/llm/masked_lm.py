@@ -8,20 +8,22 @@ its own part of the probability of its id, by the counts of all words, which sta
 a table and are joined by shuffle. Every task trains a copy of the network on
 its own documents; the copies are averaged, weighted by the words they saw, and
 the average starts the next round. The network has a fixed size; it learns from
-every word of the corpus once, spread over the rounds.
+every word of the corpus once, spread over the rounds. Texts are split into
+words and numbered once; training and scoring read only the numbers.
 """
 
 from __future__ import annotations
 
+import math
 import zlib
 from collections import Counter
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .shared import stored, table
@@ -30,11 +32,15 @@ CLASSES = MEMBERS = 64
 WORDS = CLASSES * MEMBERS
 # Words outside the vocabulary share these last ids, by a checksum.
 OTHER_WORDS = 256
+# Words beyond the vocabulary whose counts every task holds; those of still rarer words are joined.
+COUNTED_WORDS = 60_000
 SIDE = 2
 EMBEDDING, HIDDEN = 16, 32
 ROUNDS = 2
 LEARNING_RATE = 0.1
 CHUNK = 4096
+# Texts and words that a task works on at a time; a longer text is taken alone.
+GROUP_TEXTS, GROUP_WORDS = 500, 1 << 20
 
 Parameters = dict[str, np.ndarray]
 SHAPES = {
@@ -58,10 +64,6 @@ class WordIds(dict):
         get, missing, words = self.get, self.__missing__, split_words(text)
         return np.fromiter([missing(w) if (i := get(w)) is None else i for w in words], np.int32, len(words))
 
-    def rare(self, text: str | None) -> str:
-        """The words outside the vocabulary, joined by spaces."""
-        return " ".join([w for w in split_words(text) if w not in self])
-
 
 def split_words(text: str | None) -> list[str]:
     return (text or "").lower().split()
@@ -159,13 +161,35 @@ class Network:
         return g
 
 
-def windows(ids: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-    """Ids around every word of several texts, and the words themselves."""
+def in_line(ids: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """The ids of several texts in one array with gaps between the texts, and where the words stand in it."""
     gap = np.full(SIDE, WORDS, np.int32)
     line = np.concatenate([x for own in ids for x in (gap, own)] + [gap])
-    at = np.flatnonzero(line < WORDS)
-    sides = [k for k in range(-SIDE, SIDE + 1) if k]
-    return line[at[:, None] + np.array(sides)], line[at]
+    return line, np.flatnonzero(line < WORDS)
+
+
+def around(line: np.ndarray, at: np.ndarray) -> np.ndarray:
+    """Ids on both sides of places in a line."""
+    return line[at[:, None] + np.array([k for k in range(-SIDE, SIDE + 1) if k])]
+
+
+def windows(ids: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """Ids around every word of several texts, and the words themselves."""
+    line, at = in_line(ids)
+    return around(line, at), line[at]
+
+
+def groups(texts: pd.Series) -> Iterator[list[np.ndarray]]:
+    """Word ids of texts from their stored form, a bounded number of texts and words at a time."""
+    own, words = [], 0
+    for data in texts:
+        own.append(np.frombuffer(data, "<u2").astype(np.int32))
+        words += len(own[-1])
+        if len(own) == GROUP_TEXTS or words >= GROUP_WORDS:
+            yield own
+            own, words = [], 0
+    if own:
+        yield own
 
 
 def word_counts(docs: DataFrame, text_col: str = "text") -> DataFrame:
@@ -182,14 +206,15 @@ def word_counts(docs: DataFrame, text_col: str = "text") -> DataFrame:
     return words.groupBy("word").agg(F.sum("n").alias("n"))
 
 
-def most_frequent(counts: DataFrame) -> list[str]:
-    """The words that get an id of their own, most frequent first."""
-    return [row["word"] for row in counts.orderBy(F.desc("n"), "word").limit(WORDS - OTHER_WORDS).collect()]
+def most_frequent(counts: DataFrame, words: int | None = None) -> dict[str, int]:
+    """The commonest words with their counts, most frequent first; by default those that get an id of their own."""
+    rows = counts.orderBy(F.desc("n"), "word").limit(WORDS - OTHER_WORDS if words is None else words).collect()
+    return {row["word"]: row["n"] for row in rows}
 
 
 def corpus_vocabulary(docs: DataFrame, text_col: str = "text") -> list[str]:
     """The most frequent words of all texts, most frequent first."""
-    return most_frequent(word_counts(docs, text_col))
+    return list(most_frequent(word_counts(docs, text_col)))
 
 
 def shared_id_counts(counts: DataFrame, vocabulary: list[str]) -> np.ndarray:
@@ -203,38 +228,83 @@ def shared_id_counts(counts: DataFrame, vocabulary: list[str]) -> np.ndarray:
     return out
 
 
-def averaged(copies: DataFrame) -> np.ndarray:
-    """Mean of the parameter copies (task, part, weight, values), weighted, in two levels of bounded groups."""
+def word_ids(docs: DataFrame, vocabulary: list[str], text: Column, counts: dict[str, int] | None = None) -> Column:
+    """Struct of the words of a text as ids (16 bits each), and what tells its rare words apart.
+
+    ``log_counts`` adds up the logarithms of the counts of rare words that are
+    in ``counts``; ``rare`` holds the others, joined by spaces.
+    """
+    shared = docs.sparkSession.sparkContext.broadcast((vocabulary, counts or {}))
+
+    @F.pandas_udf("ids binary, log_counts double, rare string")
+    def number(texts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        own = WordIds(shared.value[0])
+        known = {w: i for i, w in enumerate([*own, *(w for w in shared.value[1] if w not in own)])}
+        get = known.get
+        ids = np.fromiter((own[w] for w in known), "<u2", len(known))
+        logs = np.array([0.0 if w in own else math.log(shared.value[1][w]) for w in known])
+        for batch in texts:
+            rows = []
+            for text in batch:
+                words = split_words(text)
+                at = np.fromiter([get(w, -1) for w in words], np.int32, len(words))
+                new = np.flatnonzero(at < 0).tolist()
+                if new:
+                    found, rare = ids[at] if len(ids) else np.zeros(len(at), "<u2"), [words[i] for i in new]
+                    found[new] = [own[w] for w in rare]
+                    rows.append((found.tobytes(), float(logs[at[at >= 0]].sum()), " ".join(rare)))
+                else:
+                    rows.append((ids[at].tobytes(), float(logs[at].sum()), None))
+            yield pd.DataFrame(rows, columns=["ids", "log_counts", "rare"])
+
+    return number(text)
+
+
+def averaged(copies: DataFrame, tasks: int) -> np.ndarray:
+    """Weighted mean of the parameter copies (task, part, weight, values) of so many tasks.
+
+    Copies are added up in groups of at most 64, in as many levels as that takes.
+    """
     def add(rows: pd.DataFrame) -> pd.DataFrame:
         values = np.stack([np.frombuffer(v, np.float64) for v in rows["values"]]).sum(0)
         return pd.DataFrame({"task": [int(rows["task"].iloc[0]) // 64], "part": [int(rows["part"].iloc[0])],
                              "weight": [float(rows["weight"].sum())], "values": [values.tobytes()]})
 
-    some = copies.groupBy((F.col("task") / 64).cast("int"), "part").applyInPandas(add, copies.schema)
-    rows = some.groupBy("part").applyInPandas(add, copies.schema).toPandas().sort_values("part")
+    while True:
+        copies = copies.groupBy((F.col("task") / 64).cast("int"), "part").applyInPandas(add, copies.schema)
+        tasks = -(-tasks // 64)
+        if tasks <= 1:
+            break
+    rows = copies.toPandas().sort_values("part")
     return np.concatenate([np.frombuffer(v, np.float64) / w for v, w in zip(rows["values"], rows["weight"])]) if len(rows) else np.empty(0)
 
 
 def train_masked_model(docs: DataFrame, vocabulary: list[str], rounds: int = ROUNDS, text_col: str = "text") -> Parameters:
     """Train on every word of all documents by averaging the networks of all tasks after every round."""
-    context = docs.sparkSession.sparkContext
+    return train_on_ids(stored(docs.select(word_ids(docs, vocabulary, F.col(text_col)).alias("words")), "word-ids"), rounds)
+
+
+def train_on_ids(numbered: DataFrame, rounds: int = ROUNDS) -> Parameters:
+    """The same for texts whose words are numbered, in a struct ``words`` as :func:`word_ids` gives it."""
+    context = numbered.sparkSession.sparkContext
+    texts = numbered.select("words.ids")
+    tasks = texts.rdd.getNumPartitions()
     parameters = first_parameters()
     for number in range(rounds):
-        start = context.broadcast((vocabulary, flat(parameters)))
+        start = context.broadcast(flat(parameters))
 
         def train(batches: Iterator[pd.DataFrame], start=start, number=number) -> Iterator[pd.DataFrame]:
-            ids, net, seen = WordIds(start.value[0]), Network(shaped(start.value[1].copy())), 0
+            net, seen = Network(shaped(start.value.copy())), 0
             squares = {k: np.full(s, 1e-6, np.float32) for k, s in SHAPES.items()}
             for part in batches:
-                for i in range(0, len(part), 500):
-                    texts = [ids.of(t) for t in part["text"].iloc[i:i + 500]]
-                    around, target = windows(texts)
+                for own in groups(part["ids"]):
+                    line, at = in_line(own)
                     # every word is a target in one round; which places of a text come first depends on its words
-                    own = np.flatnonzero(np.concatenate([np.arange(len(x)) + x.sum() for x in texts]) % rounds == number)
-                    steps = -(-len(own) // CHUNK)
+                    at = at[np.concatenate([np.arange(len(x)) + x.sum() for x in own]) % rounds == number]
+                    steps = -(-len(at) // CHUNK)
                     for j in range(steps):
-                        rows = own[j::steps]
-                        for name, g in net.gradients(around[rows], target[rows]).items():
+                        rows = at[j::steps]
+                        for name, g in net.gradients(around(line, rows), line[rows]).items():
                             squares[name] += g * g
                             net.p[name] -= LEARNING_RATE * g / np.sqrt(squares[name])
                         seen += len(rows)
@@ -243,61 +313,71 @@ def train_masked_model(docs: DataFrame, vocabulary: list[str], rounds: int = ROU
                 yield pd.DataFrame({"task": TaskContext.get().partitionId(), "part": range(32), "weight": float(seen),
                                     "values": [x.tobytes() for x in parts]})
 
-        copies = docs.select(F.col(text_col).alias("text")).mapInPandas(train, "task int, part int, weight double, values binary")
-        mean = averaged(copies)
+        mean = averaged(texts.mapInPandas(train, "task int, part int, weight double, values binary"), tasks)
         if len(mean):
             parameters = shaped(mean)
     return parameters
 
 
 def score_documents(docs: DataFrame, vocabulary: list[str], parameters: Parameters, text_col: str = "text",
-                    counts: DataFrame | None = None, keep: Sequence[str] | None = None) -> DataFrame:
+                    counts: DataFrame | None = None) -> DataFrame:
     """``docs`` with a struct ``masked_lm``: n_words, and log_probability summed over them.
 
     A null or empty text has no words and the sum 0. A column of that name is replaced.
     A rare word has the probability of its shared id times its part of the id's
     occurrences in ``counts``, by default those of ``docs``; a word that is not in
-    there counts as seen once. ``keep`` names the columns to return, by default all.
+    there counts as seen once.
     """
     if counts is None:
         counts = stored(word_counts(docs, text_col), "word-counts")
+    common = most_frequent(counts, WORDS + COUNTED_WORDS)
+    columns = F.struct(*[F.col(f"`{c}`") for c in docs.columns if c != "masked_lm"]).alias("row")
+    numbered = stored(docs.select(columns, word_ids(docs, vocabulary, F.col(text_col), common).alias("words")), "word-ids")
+    return score_ids(numbered, vocabulary, parameters, counts, common).select("row.*", "masked_lm")
+
+
+def score_ids(numbered: DataFrame, vocabulary: list[str], parameters: Parameters, counts: DataFrame,
+              common: dict[str, int]) -> DataFrame:
+    """Rows (row, words) with ``masked_lm`` in place of the numbered words; ``common`` are the counts used for numbering."""
     part_of_id = np.zeros(WORDS)
     part_of_id[-OTHER_WORDS:] = -np.log(np.maximum(shared_id_counts(counts, vocabulary), 1))
-    model = docs.sparkSession.sparkContext.broadcast((vocabulary, parameters, part_of_id))
+    model = numbered.sparkSession.sparkContext.broadcast((parameters, part_of_id))
 
-    @F.pandas_udf("n_words long, log_probability double, rare string")
+    @F.pandas_udf("n_words long, log_probability double")
     def score(texts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        ids, net, once = WordIds(model.value[0]), Network(model.value[1]), model.value[2]
+        net, once = Network(model.value[0]), model.value[1]
         for batch in texts:
             sizes, sums = [], []
-            for i in range(0, len(batch), 100):
-                own = [ids.of(t) for t in batch.iloc[i:i + 100]]
-                around, target = windows(own)
-                logs = [net.log_probability(around[j:j + 4 * CHUNK], target[j:j + 4 * CHUNK]) for j in range(0, len(target), 4 * CHUNK)]
-                total = np.concatenate([[0.0], np.concatenate([[], *logs]) + once[target]]).cumsum(dtype=np.float64)
-                ends = np.cumsum([len(x) for x in own])
-                sizes += [len(x) for x in own]
-                sums += (total[ends] - total[ends - [len(x) for x in own]]).tolist()
-            yield pd.DataFrame({"n_words": np.array(sizes, np.int64), "log_probability": np.array(sums, np.float64),
-                                "rare": pd.Series([ids.rare(t) for t in batch], dtype=object)})
-
-    names = [c for c in (docs.columns if keep is None else keep) if c != "masked_lm"]
-    scored = docs.withColumn("masked_lm", score(F.col(text_col))).select(*names, "masked_lm", F.monotonically_increasing_id().alias("_row"))
-    scored = stored(scored, "scored-documents")
-    # the log of a word seen once is 0, so only repeated words add to the sum
-    rare = scored.select("_row", F.explode(F.split("masked_lm.rare", " ")).alias("word"))
-    more = rare.join(counts.where("n > 1").hint("shuffle_hash"), "word").groupBy("_row").agg(F.sum(F.log("n")).alias("_more"))
-    total = F.col("masked_lm.log_probability") + F.coalesce("_more", F.lit(0.0))
-    return scored.join(more.hint("merge"), "_row", "left").select(
-        *names, F.struct(F.col("masked_lm.n_words").alias("n_words"), total.alias("log_probability")).alias("masked_lm"))
+            for own in groups(batch):
+                line, at = in_line(own)
+                logs = [net.log_probability(around(line, at[j:j + 4 * CHUNK]), line[at[j:j + 4 * CHUNK]]) for j in range(0, len(at), 4 * CHUNK)]
+                total = np.concatenate([[0.0], np.concatenate([[], *logs]) + once[line[at]]]).cumsum(dtype=np.float64)
+                length = np.array([len(x) for x in own])
+                ends = length.cumsum()
+                sizes.append(length)
+                sums.append(total[ends] - total[ends - length])
+            yield pd.DataFrame({"n_words": np.concatenate([np.zeros(0, np.int64), *sizes]), "log_probability": np.concatenate([np.zeros(0), *sums])})
+
+    scored = stored(numbered.select("row", "words.log_counts", "words.rare", score("words.ids").alias("found"),
+                                    F.monotonically_increasing_id().alias("id")), "scored-documents")
+    # The log of a word seen once is 0, so only repeated words add to the sum. Those that every task knows are in log_counts.
+    least = min(common.values()) if len(common) == WORDS + COUNTED_WORDS else 0
+    rare = scored.select("id", F.explode(F.split("rare", " ")).alias("word"))
+    others = counts.where((F.col("n") > 1) & (F.col("n") <= least)).hint("shuffle_hash")
+    more = rare.join(others, "word").groupBy("id").agg(F.sum(F.log("n")).alias("more"))
+    total = F.col("found.log_probability") + F.col("log_counts") + F.coalesce("more", F.lit(0.0))
+    return scored.join(more.hint("merge"), "id", "left").select(
+        "row", F.struct(F.col("found.n_words").alias("n_words"), total.alias("log_probability")).alias("masked_lm"))
 
 
 def document_likelihoods(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Pseudo-likelihood of every document under a network trained on all of them."""
     docs = table(spark, sf_dir, "documents")
     counts = stored(word_counts(docs), "word-counts")
-    vocabulary = most_frequent(counts)
-    scored = score_documents(docs, vocabulary, train_masked_model(docs, vocabulary), counts=counts, keep=["doc_id"])
+    common = most_frequent(counts, WORDS + COUNTED_WORDS)
+    vocabulary = list(common)[:WORDS - OTHER_WORDS]
+    numbered = stored(docs.select(F.struct("doc_id").alias("row"), word_ids(docs, vocabulary, F.col("text"), common).alias("words")), "word-ids")
+    scored = score_ids(numbered, vocabulary, train_on_ids(numbered), counts, common)
     total, words = F.col("masked_lm.log_probability"), F.col("masked_lm.n_words")
-    return scored.select("doc_id", words.alias("n_words"), total.alias("log_probability"),
+    return scored.select("row.doc_id", words.alias("n_words"), total.alias("log_probability"),
                          (total / F.nullif(words, F.lit(0))).alias("mean_log_probability"))
