@@ -34,6 +34,8 @@ WORDS = CLASSES * MEMBERS
 OTHER_WORDS = 256
 # Words beyond the vocabulary whose counts every task holds; those of still rarer words are joined.
 COUNTED_WORDS = 60_000
+# Different words that a task counts before it passes the counts on.
+COUNTED_AT_ONCE = 300_000
 SIDE = 2
 EMBEDDING, HIDDEN = 16, 32
 ROUNDS = 2
@@ -87,19 +89,31 @@ def shaped(values: np.ndarray) -> Parameters:
     return out
 
 
-def softmax(x: np.ndarray) -> np.ndarray:
-    """Softmax of every row, in place."""
-    x -= x.max(1, keepdims=True)
-    np.exp(x, out=x)
-    x /= x.sum(1, keepdims=True)
+def exponentials(x: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Exponential of every output in place and the logarithms' shift of each row.
+
+    Outputs are sums of ``weights`` times numbers between -1 and 1. Rows are
+    shifted by their maximum only where such sums could overflow.
+    """
+    shift = np.zeros((len(x), 1), np.float32)
+    if np.abs(weights).sum(-2).max() > 80:
+        shift = x.max(1, keepdims=True)
+        x -= shift
+    return np.exp(x, out=x), shift[:, 0]
+
+
+def softmax(x: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """Softmax of every row of outputs made with ``weights``, in place."""
+    x, _ = exponentials(x, weights)
+    x /= (x @ np.ones(x.shape[1], np.float32))[:, None]
     return x
 
 
-def log_softmax_at(x: np.ndarray, columns: np.ndarray) -> np.ndarray:
+def log_softmax_at(x: np.ndarray, columns: np.ndarray, weights: np.ndarray) -> np.ndarray:
     """Logarithm of the softmax of every row at one column; changes ``x``."""
-    x -= x.max(1, keepdims=True)
     picked = x[np.arange(len(x)), columns]
-    return picked - np.log(np.exp(x, out=x).sum(1))
+    x, shift = exponentials(x, weights)
+    return picked - shift - np.log(x @ np.ones(x.shape[1], np.float32))
 
 
 @dataclass
@@ -108,10 +122,12 @@ class Network:
 
     p: Parameters
 
-    def forward(self, around: np.ndarray) -> np.ndarray:
-        seen = self.p["embedding"][around].reshape(len(around), -1)
-        hidden = np.ones((len(around), HIDDEN + 1), np.float32)
-        hidden[:, :HIDDEN] = np.tanh(seen @ self.p["hidden"])
+    def seen(self, around: np.ndarray) -> np.ndarray:
+        return self.p["embedding"][around].reshape(len(around), -1)
+
+    def forward(self, seen: np.ndarray) -> np.ndarray:
+        hidden = np.ones((len(seen), HIDDEN + 1), np.float32)
+        np.tanh(seen @ self.p["hidden"], out=hidden[:, :HIDDEN])
         return hidden
 
     @staticmethod
@@ -131,8 +147,9 @@ class Network:
     def log_probability(self, around: np.ndarray, target: np.ndarray) -> np.ndarray:
         """Log-probability of each target given the ids around it."""
         order, slices = self.by_class(target)
-        hidden, kinds, members = self.forward(around[order]), target[order] // MEMBERS, target[order] % MEMBERS
-        logs = log_softmax_at(hidden @ self.p["classes"], kinds) + log_softmax_at(self.inside(hidden, slices), members)
+        hidden, kinds, members = self.forward(self.seen(around[order])), target[order] // MEMBERS, target[order] % MEMBERS
+        logs = log_softmax_at(hidden @ self.p["classes"], kinds, self.p["classes"])
+        logs += log_softmax_at(self.inside(hidden, slices), members, self.p["members"])
         out = np.empty_like(logs)
         out[order] = logs
         return out
@@ -141,23 +158,23 @@ class Network:
         """Mean gradients of the negative log-probability."""
         order, slices = self.by_class(target)
         around, kinds, members = around[order], target[order] // MEMBERS, target[order] % MEMBERS
-        n, hidden, at = len(target), self.forward(around), np.arange(len(target))
-        wrong = softmax(hidden @ self.p["classes"])
+        n, seen, at = len(target), self.seen(around), np.arange(len(target))
+        hidden = self.forward(seen)
+        wrong = softmax(hidden @ self.p["classes"], self.p["classes"])
         wrong[at, kinds] -= 1
         g = {"classes": hidden.T @ wrong / n, "members": np.zeros_like(self.p["members"])}
         back = wrong @ self.p["classes"][:HIDDEN].T
-        own = softmax(self.inside(hidden, slices))
+        own = softmax(self.inside(hidden, slices), self.p["members"])
         own[at, members] -= 1
         for kind, rows in slices:
             np.matmul(hidden[rows].T, own[rows], out=g["members"][kind])
             back[rows] += own[rows] @ self.p["members"][kind, :HIDDEN].T
         g["members"] /= n
         back *= 1 - hidden[:, :HIDDEN] ** 2
-        seen = self.p["embedding"][around].reshape(n, -1)
         g["hidden"] = seen.T @ back / n
-        columns = (back @ (self.p["hidden"].T / n)).reshape(-1, EMBEDDING).T.astype(np.float64, order="C")
-        places = around.ravel().astype(np.int64)
-        g["embedding"] = np.stack([np.bincount(places, c, WORDS + 1) for c in columns], 1).astype(np.float32)
+        columns = (self.p["hidden"] / n @ back.T).reshape(2 * SIDE, EMBEDDING, n).swapaxes(0, 1)
+        places = around.T.ravel().astype(np.int64)
+        g["embedding"] = np.stack([np.bincount(places, c.ravel(), WORDS + 1) for c in columns], 1).astype(np.float32)
         return g
 
 
@@ -195,12 +212,18 @@ def groups(texts: pd.Series) -> Iterator[list[np.ndarray]]:
 def word_counts(docs: DataFrame, text_col: str = "text") -> DataFrame:
     """How often every word stands in all texts: (word, n)."""
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        counts: Counter[str] = Counter()
+
+        def found() -> pd.DataFrame:
+            return pd.DataFrame({"word": pd.Series(list(counts), dtype=object), "n": np.fromiter(counts.values(), np.int64)})
+
         for part in batches:
-            for i in range(0, len(part), 2000):
-                counts = Counter()
-                for text in part["text"].iloc[i:i + 2000]:
-                    counts.update(split_words(text))
-                yield pd.DataFrame({"word": pd.Series(list(counts), dtype=object), "n": np.fromiter(counts.values(), np.int64)})
+            for text in part["text"]:
+                counts.update(split_words(text))
+                if len(counts) > COUNTED_AT_ONCE:
+                    yield found()
+                    counts.clear()
+        yield found()
 
     words = docs.select(F.col(text_col).alias("text")).mapInPandas(count, "word string, n long")
     return words.groupBy("word").agg(F.sum("n").alias("n"))
@@ -350,7 +373,7 @@ def score_ids(numbered: DataFrame, vocabulary: list[str], parameters: Parameters
             sizes, sums = [], []
             for own in groups(batch):
                 line, at = in_line(own)
-                logs = [net.log_probability(around(line, at[j:j + 4 * CHUNK]), line[at[j:j + 4 * CHUNK]]) for j in range(0, len(at), 4 * CHUNK)]
+                logs = [net.log_probability(around(line, at[j:j + 2 * CHUNK]), line[at[j:j + 2 * CHUNK]]) for j in range(0, len(at), 2 * CHUNK)]
                 total = np.concatenate([[0.0], np.concatenate([[], *logs]) + once[line[at]]]).cumsum(dtype=np.float64)
                 length = np.array([len(x) for x in own])
                 ends = length.cumsum()
