@@ -24,6 +24,7 @@ from ..errors import ParameterError
 from ..feed import Feed
 from ..schema import ROLES, SCHEMAS
 from . import fs
+from .csv_splits import read_records
 
 log = logging.getLogger(__name__)
 
@@ -99,13 +100,17 @@ def read_table_csv(spark: SparkSession, path: str, role: str, multi_line: bool =
     every value as the text it is: the form in which a cut passes rows on.
     Otherwise declared columns come first in declared order (absent ones as nulls),
     undeclared extra columns follow as text. ``multi_line`` allows newlines
-    inside quoted fields; it makes each file a single split, so turn it off
-    for one huge file known to hold no such newlines. ``null_texts`` (for
+    inside quoted fields. Large files are then scanned for such newlines first
+    and read by many tasks; turning it off for a file known to hold none saves
+    that scan. ``null_texts`` (for
     example ``("NA", "null")``) are read as missing values; by default only
     empty fields are, and such texts are ordinary ids.
     """
     raw = spark.read.options(**CSV_OPTIONS).option("multiLine", str(multi_line).lower()).csv(path)
     names = [c.lstrip("\ufeff") for c in raw.columns]
+    if multi_line and fs.largest_file(spark, path) > spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes():
+        records = read_records(spark, path, names, CSV_OPTIONS)
+        raw = records if records is not None else spark.read.options(**CSV_OPTIONS).csv(path)
     raw = raw.toDF(*names)
     if null_texts:
         raw = raw.select([F.when(~F.col(f"`{n}`").isin(*null_texts), F.col(f"`{n}`")).alias(n) for n in names])

@@ -37,3 +37,9 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
 
 def join(folder: str, name: str) -> str:
     return folder.rstrip("/") + "/" + name
+
+
+def largest_file(spark: SparkSession, path: str) -> int:
+    """Bytes of the largest file at ``path``, a file or a folder of files; 0 if there is none."""
+    fs, p = _fs(spark, path), _path(spark, path)
+    return max((s.getLen() for s in fs.listStatus(p) if s.isFile()), default=0) if fs.exists(p) else 0
