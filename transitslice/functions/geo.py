@@ -58,12 +58,12 @@ class BBox:
 
 
 def valid_latitude(c: Column | str) -> Column:
-    """Finite and within [-90, 90]."""
-    c = F.col(c) if isinstance(c, str) else c
+    """A finite number, perhaps as text, within [-90, 90]."""
+    c = (F.col(c) if isinstance(c, str) else c).try_cast("double")
     return ~F.isnan(c) & c.between(-90.0, 90.0)
 
 
 def valid_longitude(c: Column | str) -> Column:
-    """Finite and within [-180, 180]."""
-    c = F.col(c) if isinstance(c, str) else c
+    """A finite number, perhaps as text, within [-180, 180]."""
+    c = (F.col(c) if isinstance(c, str) else c).try_cast("double")
     return ~F.isnan(c) & c.between(-180.0, 180.0)

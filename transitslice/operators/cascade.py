@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..feed import Feed
-from .semijoin import ids, keep_both_in, keep_in, union_ids
+from .semijoin import ids, keep_both_in, keep_in, no_ids, union_ids
 
 Reuse = Callable[[str, DataFrame], DataFrame]
 
@@ -87,8 +87,8 @@ def follow(feed: Feed, trips: DataFrame, trip_ids: DataFrame, tables: dict[str,
             tables["agency"] = feed["agency"]
             sets["agencies"] = ids(feed["agency"], "agency_id", scope=sc)
     if shapes is not None:
-        sets["shapes"] = second["shapes"]
-        tables["shapes"] = keep_in(shapes, "shape_id", second["shapes"], sc)
+        sets["shapes"] = no_ids(trips, "shape_id", sc) if second["shapes"] is None else second["shapes"]
+        tables["shapes"] = keep_in(shapes, "shape_id", sets["shapes"], sc)
     tables["calendar"] = keep_in(feed["calendar"], "service_id", services, sc)
     tables["calendar_dates"] = keep_in(feed["calendar_dates"], "service_id", services, sc)
     frequencies = feed.optional("frequencies")

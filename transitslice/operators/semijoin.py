@@ -37,6 +37,11 @@ def ids(df: DataFrame | None, column: str, alias: str | None = None,
     return df.select(*scope, F.col(column).alias(name)).where(F.col(name).isNotNull()).distinct()
 
 
+def no_ids(df: DataFrame, column: str, scope: tuple[str, ...] = ()) -> DataFrame:
+    """An empty id set in the form that :func:`ids` gives."""
+    return df.select(*scope, F.lit(None).cast("string").alias(column)).where(F.lit(False))
+
+
 def union_ids(*sets: DataFrame | None) -> DataFrame | None:
     """Distinct union of id sets of the same shape (column names of the first)."""
     present = [s for s in sets if s is not None]

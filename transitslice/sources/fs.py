@@ -20,6 +20,10 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(_fs(spark, path).exists(_path(spark, path)))
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    return exists(spark, path) and bool(_fs(spark, path).getFileStatus(_path(spark, path)).isDirectory())
+
+
 def qualified(spark: SparkSession, path: str) -> str:
     """The fully qualified form of ``path`` (scheme, authority, no trailing slash)."""
     p = _path(spark, path)

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ..schema import ROLES
+from ..session import keep
 from ..sources import fs
 from ..sources.archives import FEED_ID, missing_tables
 
@@ -49,11 +50,12 @@ def take_in_feeds(arriving: DataFrame, output: str, checkpoint: str, available_n
     With ``available_now`` off it keeps waiting for more.
     """
     def one_batch(batch: DataFrame, batch_id: int) -> None:
-        own = f"batch={batch_id}"
+        own, batch = f"batch={batch_id}", keep(batch)  # whole archives: read once, used three times
         complete = missing_tables(F.col("files")) == ""
         batch.where(complete).write.mode("overwrite").parquet(fs.join(output, f"accepted/{own}"))
         batch.where(~complete).write.mode("overwrite").parquet(fs.join(output, f"quarantined/{own}"))
         check_feeds(batch).write.mode("overwrite").parquet(fs.join(output, f"report/{own}"))
+        batch.unpersist()
 
     writer = arriving.writeStream.foreachBatch(one_batch).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
