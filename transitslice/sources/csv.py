@@ -70,7 +70,7 @@ def scan_feed_folder(spark: SparkSession, folder: str) -> FeedFolder:
 def _typed(raw: Column, dtype: T.DataType, label: str, lenient: bool) -> Column:
     """Cast one text column to its declared type.
 
-    Integers accept ``1`` and ``1.0``; doubles map NaN to null. A non-empty
+    Integers accept ``1`` and ``1.0``; doubles that are not finite become null. A non-empty
     value that does not fit fails the job (naming the column) unless
     ``lenient``, which turns it into null instead.
     """
@@ -80,11 +80,11 @@ def _typed(raw: Column, dtype: T.DataType, label: str, lenient: bool) -> Column:
     if isinstance(dtype, T.LongType):
         value = F.coalesce(
             raw.try_cast("long"),
-            F.when(~F.isnan(as_double) & (as_double == F.floor(as_double)), as_double.cast("long")),
+            F.when(~F.isnan(as_double) & (as_double == F.floor(as_double)), as_double.try_cast("long")),
         )
         parsed = value.isNotNull()
     else:
-        value = F.when(~F.isnan(as_double), as_double)
+        value = F.when(F.abs(as_double) < float("inf"), as_double)
         parsed = as_double.isNotNull()
     if lenient:
         return value
