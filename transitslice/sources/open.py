@@ -9,7 +9,7 @@ from ..feed import Feed
 from ..schema import ROLES
 from ..session import work_dir
 from . import fs
-from .archives import read_staged_feeds, stage_archives
+from .archives import FEED_ID, read_staged_feeds, stage_archives, stage_collection
 from .csv import read_feed_csv
 from .parquet import read_feed_parquet
 
@@ -23,7 +23,8 @@ def open_feed(spark: SparkSession, path: str, staging: str | None = None,
     role) allows line breaks inside quoted fields; turned off for a large file
     that has none, the file is read by many tasks. Archives are unpacked once
     to ``staging`` (by default a fresh folder below the shared checkpoint
-    folder) and come back as a collection scoped by ``feed_id``.
+    folder) and come back as a collection scoped by ``feed_id``; so does a folder
+    to which a job wrote one feed each.
     """
     if "*" not in path and not fs.exists(spark, path):
         raise ParameterError(f"not found: {path!r}")
@@ -36,4 +37,6 @@ def open_feed(spark: SparkSession, path: str, staging: str | None = None,
         return read_feed_csv(spark, path, multi_line, typed=False)
     if any(n.lower().endswith(".zip") for n in names):
         return read_staged_feeds(spark, stage_archives(spark, path, staging or work_dir(spark, "staged-feeds")))
+    if any(n.startswith(f"{FEED_ID}=") for n in names):
+        return read_staged_feeds(spark, stage_collection(spark, path, staging or work_dir(spark, "staged-feeds")))
     return Feed({})
