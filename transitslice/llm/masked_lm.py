@@ -231,7 +231,15 @@ def word_counts(docs: DataFrame, text_col: str = "text") -> DataFrame:
 
 def most_frequent(counts: DataFrame, words: int | None = None) -> dict[str, int]:
     """The commonest words with their counts, most frequent first; by default those that get an id of their own."""
-    rows = counts.orderBy(F.desc("n"), "word").limit(WORDS - OTHER_WORDS if words is None else words).collect()
+    words = WORDS - OTHER_WORDS if words is None else words
+    # Tasks send their own commonest words, so the clearly rarer ones are left out first, by powers of two.
+    level, found = F.floor(F.log2("n")), 0
+    for row in counts.groupBy(level.alias("level")).agg(F.count("*").alias("words")).orderBy(F.desc("level")).collect():
+        least, found = row["level"], found + row["words"]
+        if found >= words:
+            counts = counts.where(level >= least)
+            break
+    rows = counts.orderBy(F.desc("n"), "word").limit(words).collect()
     return {row["word"]: row["n"] for row in rows}
 
 
