@@ -48,25 +48,46 @@ MARKS = {
     "subscribe", "subscription", "signup", "login", "share", "sharing", "social", "related", "recommended", "comment",
     "comments", "disqus", "reply", "replies", "respond", "pagination", "pager", "toolbar", "search",
 }
+# Words in a name that only tells what an element comes with, as in "has-sidebar".
+COMPANY = {"has", "with", "without", "no", "and", "not"}
+# Tags of tables and lists: inside an article element they never count against its text.
+TABULAR = {f"<{x}" for x in ("table", "caption", "thead", "tbody", "tfoot", "tr", "td", "th", "ul", "ol", "li", "dl", "dt", "dd")}
 
-# Weights without labelled pages: what a word and a tag count for.
-WORD_WEIGHT, TAG_WEIGHT = 1.0, -2.0
+# Weights without labelled pages: what a word and a tag count for. Tags that no labelled page has count little.
+WORD_WEIGHT, TAG_WEIGHT, UNKNOWN_TAG = 1.0, -2.0, -0.2
 Item = tuple[str, int, str | None, bool]
 
 
 def page_items(page: str) -> list[Item]:
+    """Items of a page as :func:`read_items` finds them.
+
+    Elements with a compound name such as ``comment-list`` are left out, unless
+    they hold more words than the rest of the page: then they only get less weight.
+    """
+    items, compound = read_items(page, True)
+    if compound > sum(size for kind, size, _, _ in items if kind[0] not in "<|"):
+        items, _ = read_items(page, False)
+    return items
+
+
+def read_items(page: str, strict: bool) -> tuple[list[Item], int]:
     """Items of a page: (kind, size, text, inside its article element).
 
     A tag has kind ``<name`` and size 1. A run of text has its number of words
     as size and kind ``word``, ``link``, or ``marked`` where a class, id or role
     only hints that the element is no part of an article. Elements that hold no article text
     give no items, so a region passes over them. Texts keep their spaces; a
-    block ends at an item with kind ``|``.
+    block ends at an item with kind ``|``. With ``strict``, elements with
+    compound names that hint so are left out as well; their words are counted.
     """
     items: list[Item] = []
+    compound, dropped = False, 0
     at, article, links, apart, depth, hinted, inner = 0, 0, 0, "", 0, "", 0
 
     def add(text: str) -> None:
+        nonlocal dropped
+        if apart and compound:
+            dropped += len(text.split())
         if not apart:
             text = html.unescape(text)
             items.append(("link" if links else "marked" if hinted else "word", len(text.split()), text, article > 0))
@@ -83,8 +104,8 @@ def page_items(page: str) -> list[Item]:
             end = re.compile(rf"</{re.escape(name)}(?=[\s/>])[^>]*>?", re.I).search(page, at)
             at = end.end() if end else len(page)
             continue
-        if name in ("article", "main") and apart and apart != name:
-            apart = ""  # an element before it was never closed
+        if apart and apart != name and (name in ("article", "main") or name == "h1" and compound):
+            apart = ""  # an element before it was never closed, or holds the article
         if name in ("article", "main"):
             hinted = ""
         if name == "article":
@@ -93,7 +114,8 @@ def page_items(page: str) -> list[Item]:
             links = 0 if closing else 1
         opens = not apart and not closing and name not in VOID
         mark = marked(attributes, name == "section" and article > 0) if opens and name not in UNMARKED else 0
-        starts = opens and (name in OUTSIDE or name == "header" and not article or mark == 2)
+        named = name in OUTSIDE or name == "header" and not article or mark == 3
+        starts = opens and (named or strict and mark == 2)
         if not apart and not starts:
             items.append((f"<{name}", 1, None, article > 0 and not (name == "article" and not closing)))
         if name not in INLINE and not apart:
@@ -104,7 +126,7 @@ def page_items(page: str) -> list[Item]:
                 if not depth:
                     apart = ""
         elif starts:
-            apart, depth = name, 1
+            apart, depth, compound = name, 1, not named
         elif name == hinted:
             inner += -1 if closing else 1
             if not inner:
@@ -112,31 +134,35 @@ def page_items(page: str) -> list[Item]:
         elif mark and not hinted:
             hinted, inner = name, 1
     add(page[at:])
-    return items
+    return items, dropped
 
 
 def marked(attributes: str, anchor: bool = False) -> int:
     """How surely a class, id or role says that the element is no part of an article.
 
-    2 if one consists of such words only, 1 if one has such a word among others,
-    else 0. With ``anchor`` an id may name the topic of a section and counts 1 at most.
+    3 if one consists of such words only, 2 if one begins or ends with such a
+    word, 1 if it has one inside or tells what the element comes with, else 0.
+    With ``anchor`` an id may name the topic of a section and counts 1 at most.
     """
     sure = 0
     for name, *values in ATTRIBUTE.findall(attributes):
         for value in "".join(values).split():
-            hits = [word.lower() in MARKS for word in WORD.findall(value)]
+            words = [word.lower() for word in WORD.findall(value)]
+            hits = [word in MARKS for word in words]
             if any(hits):
-                sure = max(sure, 2 if all(hits) and not (anchor and name.lower() == "id") else 1)
+                ends = (hits[0] or hits[-1]) and COMPANY.isdisjoint(words)
+                sure = max(sure, 1 if anchor and name.lower() == "id" else 3 if all(hits) else 2 if ends else 1)
     return sure
 
 
 def region_text(items: list[Item], weights: dict[str, float]) -> str:
     """Text of the run of items with the largest sum; the longer of equal runs."""
     best, best_span, total, start = 0.0, (0, 0), 0.0, 0
-    for i, (kind, size, _, _) in enumerate(items):
+    for i, (kind, size, _, in_article) in enumerate(items):
         if total < 0:
             total, start = 0.0, i
-        total += size * weights.get(kind, 0.0 if kind == "|" else TAG_WEIGHT)
+        if not (in_article and kind in TABULAR):
+            total += size * weights.get(kind, 0.0 if kind == "|" else UNKNOWN_TAG)
         if total >= best and total > 0:
             best, best_span = total, (start, i + 1)
     blocks = "".join("\n" if text is None and kind == "|" else text or "" for kind, _, text, _ in items[slice(*best_span)])
