@@ -51,6 +51,19 @@ def test_rules_measure_like_brute_force_and_keep_good_texts(spark, docs):
             assert m.kept == ((r.doc_id - len(ODD)) % 3 > 0)
 
 
+def test_columns_may_have_any_names(spark):
+    """A table with the names that operators use inside passes through them unchanged."""
+    names = ["component_id", "fingerprint", "rows", "code", "id", "row", "_steps", "_stratum", "stratum", "good_id", "_code", "words", "v"]
+    texts = [(i, t, "en", *(f"{n}{i}" for n in names)) for i, t in enumerate(_texts(12))]
+    docs = spark.createDataFrame(texts + texts[:2], ["doc_id", "text", "lang", *names])
+    labels = spark.createDataFrame([(i, 1) for i in range(12)], "doc_id long, quality int")
+    judged = quality_rules.apply_quality_rules(docs, labels)
+    assert sorted(judged.select(*docs.columns).collect()) == sorted(docs.collect())
+    assert judged.columns == [*docs.columns, "quality_rules"]
+    assert sorted(simhash.one_per_group(docs).collect()) == sorted(docs.distinct().collect())
+    assert quality_rules.apply_quality_rules(docs.limit(0), labels).count() == simhash.one_per_group(docs.limit(0)).count() == 0
+
+
 def test_binomial_tail_is_exact(spark):
     from math import comb
     rows = spark.createDataFrame([(k, n) for n in (1, 10, 300) for k in (0, 1, 5) if k <= n], "k long, n long")

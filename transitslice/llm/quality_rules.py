@@ -174,12 +174,12 @@ def apply_quality_rules(docs: DataFrame, labels: DataFrame, id_col: str = "doc_i
         steps = F.broadcast(steps)
     passed = F.lit(True)
     for rule in RULES:
-        passed &= rejecting_step(rule, F.col(f"{into}.{rule}")) > F.coalesce(F.col(f"_steps.{rule}"), F.lit(0))
-    return (
-        measured.join(steps, stratum == F.col("_stratum"), "left")
-        .withColumn(into, F.col(into).withField("kept", ~F.col(f"{into}.base_failed") & passed))
-        .drop("_stratum", "_steps")
-    )
+        passed &= rejecting_step(rule, measured[into][rule]) > F.coalesce(steps["_steps"][rule], F.lit(0))
+    judged = measured[into].withField("kept", ~measured[into]["base_failed"] & passed).alias(into)
+    own = F.coalesce(measured[stratum_col].cast("string"), F.lit(""))
+    # columns are taken from their table, as the documents may have any names
+    return measured.join(steps, own == steps["_stratum"], "left").select(
+        *[judged if c == into else measured[f"`{c}`"] for c in measured.columns])
 
 
 def document_rules(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -207,12 +207,14 @@ def one_per_group(docs: DataFrame, words: int = SHINGLE_WORDS, distance: int = M
     groups = near_duplicates(docs, words, distance, id_col, text_col)
     keepers = groups.where(F.col(id_col).eqNullSafe(F.col("component_id"))).groupBy("component_id").agg(F.count("*").alias("rows"))
     keepers = stored(keepers, "kept-documents")
-    same_id = F.col(id_col).eqNullSafe(F.col("component_id"))
+    # columns are taken from their table, as the documents may have any names
+    same_id = docs[id_col].eqNullSafe(keepers["component_id"])
     # the kept ids grow with the documents, so they are never broadcast
     once = docs.join(keepers.where("rows = 1").drop("rows").hint("merge"), same_id, "left_semi")
     repeated = (
         docs.join(keepers.where("rows > 1").drop("rows").hint("merge"), same_id, "left_semi")
-        .withColumn("_code", fingerprint_column(F.col(text_col), words)).dropDuplicates([id_col, "_code"]).drop("_code")
+        .select(F.struct("*").alias("row"), F.col(id_col).alias("id"), fingerprint_column(F.col(text_col), words).alias("code"))
+        .dropDuplicates(["id", "code"]).select("row.*")
     )
     return once.unionByName(repeated)
 
