@@ -15,14 +15,14 @@ from transitslice.llm.shared import stored, table, tokenizer_path
 
 
 def keep_well_scored(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that the quality classifier scores below its threshold."""
+    """Drop documents that the quality classifier scores below its threshold, null and empty texts among them."""
     model = quality_knn.train_quality_model(
         docs, table(spark, sf_dir, "labels").where(~quality_knn.held_out(F.col("doc_id"))))
     return docs.where(quality_knn.quality_score(spark, model, F.col("text")) >= quality_knn.KEEP_SCORE)
 
 
 def keep_by_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that the certified quality rules reject."""
+    """Drop documents that the certified quality rules reject; texts of few words, null and empty ones fail the base rule."""
     judged = quality_rules.apply_quality_rules(docs, table(spark, sf_dir, "labels"))
     return judged.where("quality_rules.kept").select(*docs.columns)
 
