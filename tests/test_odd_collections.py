@@ -103,3 +103,29 @@ def test_unreadable_coordinates_are_counted(spark, scratch):
         f.write("stop_id,stop_lat,stop_lon\na,n/a,3\nb,44,nan\nc,91,\nd,1.5,2\n")
     bad = {r["column"]: r.bad for r in type_check(open_feed(spark, scratch)).collect()}
     assert bad == {"stop_lat": 2, "stop_lon": 1}
+
+
+def test_ids_of_sets_of_feeds_are_estimated_from_stored_summaries(spark, scratch):
+    def stops(first: int, last: int) -> dict[str, str]:
+        return {"stops.txt": "stop_name,stop_id\n" + "".join(f"x,{i}\n" for i in range(first, last)) + "no id,\n"}
+
+    feeds = {"01": PLAIN | stops(0, 20_000), "1": PLAIN | stops(10_000, 30_000), "2": PLAIN | stops(0, 3),
+             "incomplete": {"stops.txt": "stop_id\nz\n"}}
+    folder, out = _table(spark, os.path.join(scratch, "in"), feeds), os.path.join(scratch, "out")
+
+    def stops_in(rows) -> dict[str, float]:
+        return {r.set_name: r.ids_estimate for r in rows.collect() if r.kind == "stops"}
+
+    counted = archives.archive_set_counts_approx(spark, folder, out)
+    assert counted.count() == 18 and {r.ids_estimate for r in counted.where("kind != 'stops'").collect()} == {1.0}
+    assert stops_in(counted) == pytest.approx({"all": 30_000, "padded": 20_000, "plain": 20_003}, rel=0.05)
+    more = archives.count_summarised(spark, out, {"two": ["1", "2"], "small": ["2"], "none": ["incomplete", "?"]})
+    assert stops_in(more) == pytest.approx({"two": 20_003, "small": 3, "none": 0}, rel=0.05)
+
+
+def test_a_cut_collection_can_be_written_as_archives(spark, scratch):
+    folder = _table(spark, os.path.join(scratch, "in"), {"001": PLAIN, "1": ODD}, 2)
+    archives.extract_archives_by_bbox(spark, folder, os.path.join(scratch, "out"), WORLD, zipped=True)
+    with zipfile.ZipFile(os.path.join(scratch, "out", "1.zip")) as cut:
+        assert cut.read("stops.txt").decode() == '"stop_id","stop_lat","stop_lon","Shelter","Stop_ID"\n"s","44.2","3","x","other"\n'
+    assert open_feed(spark, os.path.join(scratch, "out"))["stops"].count() == 2

@@ -14,3 +14,5 @@ PERIODS = (("q1", "20270101", "20270331"), ("march", "20270301", "20270331"), ("
            ("q3", "20270701", "20270930"), ("q4", "20271001", "20271231"))
 # Named boxes of the many-regions cut.
 REGIONS = (("a", "2.6,44.45,2.8,44.6"), ("b", "2.75,44.0,3.5,44.5"))
+# Named sets of feeds whose ids are estimated: conditions on feed_id.
+FEED_SETS = {"all": "true", "padded": "startswith(feed_id, '0')", "plain": "NOT startswith(feed_id, '0')"}

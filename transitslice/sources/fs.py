@@ -1,5 +1,5 @@
 """Small file-system helpers over Hadoop's FileSystem, so paths on HDFS, object
-stores and local disks are treated alike (listing and existence only)."""
+stores and local disks are treated alike."""
 
 from __future__ import annotations
 
@@ -47,3 +47,17 @@ def largest_file(spark: SparkSession, path: str) -> int:
     """Bytes of the largest file at ``path``, a file or a folder of files; 0 if there is none."""
     fs, p = _fs(spark, path), _path(spark, path)
     return max((s.getLen() for s in fs.listStatus(p) if s.isFile()), default=0) if fs.exists(p) else 0
+
+
+def make_folder(spark: SparkSession, path: str) -> None:
+    _fs(spark, path).mkdirs(_path(spark, path))
+
+
+def replace(spark: SparkSession, source: str, target: str) -> None:
+    """Move a file to ``target`` in one step, in place of the file that is there."""
+    jvm, conf = spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration()
+    rename = getattr(jvm.org.apache.hadoop.fs, "Options$Rename")
+    options = spark.sparkContext._gateway.new_array(rename, 1)
+    options[0] = rename.OVERWRITE
+    old, new = _path(spark, qualified(spark, source)), _path(spark, qualified(spark, target))
+    jvm.org.apache.hadoop.fs.FileContext.getFileContext(new.toUri(), conf).rename(old, new, options)
