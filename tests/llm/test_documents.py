@@ -6,11 +6,13 @@ import os
 import random
 import re
 from collections import Counter
+from itertools import groupby, product
 
 import numpy as np
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F
+from sentencepiece import SentencePieceProcessor
 
 from transitslice.llm import chat_format, masked_lm, packing, piece_codec, quality_knn, quality_rules, simhash, token_counts
 from transitslice.llm.shared import tokenizer_path
@@ -106,16 +108,32 @@ def test_packing_round_trip(spark, docs):
     assert packing.pack_documents(docs.limit(0), path).count() == 0
 
 
+def _codec_and_library():
+    path = tokenizer_path(piece_codec.MODEL)
+    return piece_codec.PieceCodec(path), SentencePieceProcessor(model_file=path)
+
+
+def test_long_units_are_encoded_like_by_the_library():
+    codec, library = _codec_and_library()
+    rng = random.Random(1)
+    # made-up texts without spaces, and long runs of one character
+    texts = ["".join(rng.choice(letters) for _ in range(2000)) for letters in ("数据获取一个的是不了在有、。", "ひらがなカタカナ漢字の、", "abcdefghijklmnABC/+", "aab")]
+    texts += ["a" * 999, "-" * 700 + "\n" + "=" * 300, " " * 900 + "a", "the\nquick\nbrown" * 50, "\0" * 300, "x\0y \0", "organisation" * 90]
+    for text, ids in zip(texts, codec.encode(texts)):
+        assert np.frombuffer(ids, "<u4").tolist() == library.encode(text), text[:20]
+        assert codec.decode(ids) == text
+
+
 def test_token_counts_and_pieces_equal_the_libraries(docs):
     counter = token_counts.TokenCounter(tokenizer_path(token_counts.VOCABULARY))
-    codec = piece_codec.PieceCodec(tokenizer_path(piece_codec.MODEL))
+    codec, library = _codec_and_library()
     texts = [r.text for r in docs.collect()]
     want = [len(counter.library.encode(t or "", add_special_tokens=False)) for t in texts]
     assert counter.count(pd.Series(texts, dtype=object)) == want
     assert [counter.count_huge(t or "", chunk=50, overlap=4) for t in texts] == want
     for text, ids in zip(texts, codec.encode(texts)):
         plain = np.frombuffer(ids, "<u4").tolist()
-        assert plain == (codec.library.encode(text) if text else [])
+        assert plain == (library.encode(text) if text else [])
         assert codec.decode(ids) == (text or "").replace("▁", " ")
 
 
@@ -224,5 +242,27 @@ def test_speakers_over_cut_transcripts(spark, monkeypatch):
     assert first.role == "user" and first.starts_turn and first.rendered == "<|user|>\nhi?\n"
 
 
+def test_every_text_comes_back_from_the_canonical_form(spark):
+    # made-up lines: headers inside texts, prefixes that are no markers, blanks and line breaks at the ends
+    texts = ["Model: T5, what does it cost?", "  two blanks  ", "<|user|>", "a\n<|assistant|>\n\\<|user|>\n", "", None, "\n\n", "x\r", "\\", "<|user|> x"]
+    rows = [(c, i, "user" if i % 3 else "assistant", t) for c in (1, 2) for i, t in enumerate(texts[::c])]
+    lines = chat_format.format_chat(spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")).collect()
+    for chat in (1, 2):
+        own = sorted((r for r in lines if r.conv_id == chat), key=lambda r: r.turn)
+        spoken = [(r.role, t or "") for r, t in zip(own, texts[::chat])]
+        want = [(role, "\n".join(t for _, t in said)) for role, said in groupby(spoken, lambda x: x[0])]
+        assert chat_format.parse_chat("".join(r.rendered for r in own)) == want
+
+
+def test_best_path_equals_all_paths():
+    rng = np.random.default_rng(5)
+    for n in range(1, 7):
+        moves, emission, seen = np.log(rng.dirichlet(np.ones(3), 4)), np.log(rng.random((9, 3))), rng.integers(0, 9, n)
+        score = {p: sum(moves[a, b] + emission[x, b] for a, b, x in zip((chat_format.START, *p), p, seen)) for p in product(range(3), repeat=n)}
+        assert tuple(chat_format.best_path([moves + emission[x] for x in seen], chat_format.START, None)) == max(score, key=score.get)
+        by_end = chat_format.run_scores(seen, emission, moves)[chat_format.START]
+        assert by_end == pytest.approx([max(v for p, v in score.items() if p[-1] == end) for end in range(3)])
+
+
 def test_tokenizer_folder_is_a_parameter():
     assert tokenizer_path("x.json", "/some/folder") == os.path.join("/some/folder", "x.json")

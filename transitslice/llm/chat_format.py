@@ -2,15 +2,19 @@
 
 A hidden Markov model has the speakers as states. A line shows a speaker marker
 (a role column or a prefix like ``User:``; both may be missing or wrong) and
-features of its text. What the features say about the speaker is learned from
-the marked lines. The most likely sequence of speakers is found by the Viterbi
+features of its text. What the features say about the speaker, and who follows
+whom, is learned from the marked lines. The most likely sequence of speakers is found by the Viterbi
 algorithm. Long transcripts are cut into runs of lines: the best score from any
 speaker before a run to any at its end is a small matrix, these matrices settle
 the speakers at the cuts, and then every run is decoded by itself.
+
+The canonical form loses no text: :func:`parse_chat` gives the turns back.
 """
 
 from __future__ import annotations
 
+import re
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -25,12 +29,19 @@ NAMES = {
     "user": ["user", "human", "customer", "question", "q"],
     "assistant": ["assistant", "ai", "bot", "model", "gpt", "agent", "answer", "a"],
 }
-PREFIX = r"^\s*(?:#+\s*|\[|\*\*|<\|)?(?i:(" + "|".join(n for names in NAMES.values() for n in names) + r"))(?:\]|\*\*|\|>)?\s*:\s*"
+PREFIX = r"^\s*(?:#+\s*|\[|\*\*|<\|)?(?i:(" + "|".join(n for names in NAMES.values() for n in names) + r"))(?:\]|\*\*|\|>)?\s*:[ \t]?"
+# A line of a text that reads like a turn's header; it gets a backslash in front, or one more.
+HEADER = r"^(\\*<\|(?:" + "|".join(ROLES) + r")\|>)$"
 START = len(ROLES)
-# Chance of the next speaker after each one and, last, at the start of a transcript.
+# Chance of the next speaker after each one and, last, at the start of a transcript, before any is seen.
 NEXT = np.array([[0.05, 0.90, 0.05], [0.01, 0.09, 0.90], [0.01, 0.90, 0.09], [0.20, 0.75, 0.05]])
+# Weight of these chances, in numbers of seen lines.
+PRIOR_LINES = 20
 MARKER_TRUST = 0.98
 LENGTHS = 16
+# What a line may hold besides its length: a question, code or markup, a list, several lines.
+SIGNS = [r"\?", r"```|[{}<>;]", r"(?m)^\s*(?:[-*•]|\d+[.)])\s", r"\n"]
+FEATURES = LENGTHS << len(SIGNS)
 RUN_BITS = 10  # a run has at most 2 ** 10 lines
 
 
@@ -41,18 +52,34 @@ def marked_role(name: Column) -> Column:
 
 
 def text_feature(text: Column) -> Column:
-    """Class of a line: magnitude of its length, and whether it asks something."""
-    text = F.coalesce(text, F.lit(""))
+    """Class of a line: magnitude of its length, and which of :data:`SIGNS` it holds."""
     magnitude = F.least(F.floor(F.log2(F.length(text) + F.lit(1))), F.lit(LENGTHS - 1))
-    return (2 * magnitude + F.contains(text, F.lit("?")).cast("int")).cast("int")
+    return sum((F.rlike(text, F.lit(sign)).cast("int") * (1 << i) for i, sign in enumerate(SIGNS)), magnitude * (1 << len(SIGNS))).cast("int")
+
+
+def move_scores(runs: DataFrame) -> np.ndarray:
+    """Log-chance of the next speaker after each one and, last, at the start of a transcript.
+
+    Counted over neighbouring lines that are both marked; ``runs`` has ``chat``,
+    ``run`` and ``seen``, the observations of up to 2 ** RUN_BITS lines.
+    """
+    marker = F.transform("seen", lambda x: F.floor(x / FEATURES).cast("int"))
+    # a run begins after its predecessor's last line, which is left out; transcripts begin with their first run
+    first = runs.groupBy("chat").agg(F.min(F.struct("run", F.get(marker, F.lit(0)).alias("role"))).alias("first")).select(
+        F.lit(START).alias("before"), F.col("first.role").alias("role"))
+    inner = runs.select(F.explode(F.arrays_zip(marker.alias("before"), F.slice(marker, 2, 1 << RUN_BITS).alias("role"))).alias("m")).select("m.before", "m.role")
+    counts = PRIOR_LINES * NEXT
+    for before, role, n in inner.where(f"before < {START}").union(first).where(f"role < {START}").groupBy("before", "role").count().collect():
+        counts[before, role] += n
+    return np.log(counts / counts.sum(1, keepdims=True))
 
 
 def emission_table(lines: DataFrame) -> np.ndarray:
     """Log-likelihood of every observation (marker, feature) for each role.
 
-    Observation ``marker * 2 * LENGTHS + feature``; marker 3 stands for none.
+    Observation ``marker * FEATURES + feature``; marker 3 stands for none.
     """
-    counts = np.ones((len(ROLES), 2 * LENGTHS))
+    counts = np.ones((len(ROLES), FEATURES))
     for role, feature, n in lines.where("marker is not null").groupBy("marker", "feature").count().collect():
         counts[role, feature] += n
     by_text = np.log(counts / counts.sum(1, keepdims=True))
@@ -61,11 +88,11 @@ def emission_table(lines: DataFrame) -> np.ndarray:
     return (by_marker[:, None, :] + by_text.T[None]).reshape(-1, len(ROLES))
 
 
-def run_scores(seen: np.ndarray, emission: np.ndarray) -> np.ndarray:
+def run_scores(seen: np.ndarray, emission: np.ndarray, moves: np.ndarray) -> np.ndarray:
     """Best log-probability of a run from each speaker before it to each at its end."""
-    best = np.log(NEXT) + emission[seen[0]]
+    best = moves + emission[seen[0]]
     for x in seen[1:]:
-        best = (best[:, :, None] + np.log(NEXT[:START])).max(1) + emission[x]
+        best = (best[:, :, None] + moves[:START]).max(1) + emission[x]
     return best
 
 
@@ -87,29 +114,32 @@ def format_chat(lines: DataFrame, chat_col: str = "conv_id", order_col: str = "t
     """One row per line: chat, order, ``role``, ``starts_turn`` and ``rendered``.
 
     Lines are ordered by ``order_col``; ties and nulls by their text and name.
-    ``rendered`` is the line without its marker, after a header where the
-    speaker changes, so that the rows of a chat joined in order give its
-    canonical form. A null text is an empty line. Lines with a null chat form
-    one chat.
+    ``rendered`` is the line after a header where the speaker changes, so that
+    the rows of a chat joined in order give its canonical form. A prefix is left
+    out where it was the marker of a line that got its role; elsewhere it stays.
+    Lines that look like a header get a backslash in front. A null text is an
+    empty line. Lines with a null chat form one chat.
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
     prefix = F.nullif(F.regexp_extract(text, PREFIX, 1), F.lit(""))
+    by_name = marked_role(F.col(name_col))
     seen = lines.select(
         F.col(chat_col).alias("chat"), F.col(order_col).alias("place"), text.alias("text"),
-        F.coalesce(marked_role(F.col(name_col)), marked_role(prefix)).alias("marker"), text_feature(text).alias("feature"))
-    order = ["chat", "place", "text", "marker"]
+        F.coalesce(by_name, marked_role(prefix)).alias("marker"), by_name.isNull().alias("by_prefix"), text_feature(text).alias("feature"))
+    order = ["chat", "place", "text", "marker", "by_prefix"]
     # the sorted lines are numbered and stored; a number never changes afterwards
     seen = stored(seen.repartitionByRange(*order, F.rand(5)).sortWithinPartitions(*order)
                   .withColumn("line", F.monotonically_increasing_id()), "chat-lines")
     emission = emission_table(seen)
-    observed = F.coalesce(F.col("marker"), F.lit(len(ROLES))) * (2 * LENGTHS) + F.col("feature")
+    observed = F.coalesce(F.col("marker"), F.lit(len(ROLES))) * FEATURES + F.col("feature")
     runs = seen.groupBy("chat", F.shiftright("line", RUN_BITS).alias("run")).agg(
         F.sort_array(F.collect_list(F.struct("line", observed.alias("seen")))).alias("lines"))
     runs = runs.select("chat", "run", "lines.line", "lines.seen")
+    moves = move_scores(runs)
 
     @F.pandas_udf("array<double>")
     def scores(rows: pd.Series) -> pd.Series:
-        return pd.Series([run_scores(x, emission).ravel() for x in rows])
+        return pd.Series([run_scores(x, emission, moves).ravel() for x in rows])
 
     @F.pandas_udf("array<int>")
     def speakers_at_cuts(chats: pd.Series) -> pd.Series:
@@ -118,7 +148,7 @@ def format_chat(lines: DataFrame, chat_col: str = "conv_id", order_col: str = "t
     @F.pandas_udf("array<int>")
     def speakers(rows: pd.Series, before: pd.Series, after: pd.Series) -> pd.Series:
         return pd.Series([
-            [b, *best_path([np.log(NEXT) + emission[x] for x in run], b, a)] for run, b, a in zip(rows, before, after)])
+            [b, *best_path([moves + emission[x] for x in run], b, a)] for run, b, a in zip(rows, before, after)])
 
     # one small matrix for each run of up to a thousand lines is all that meets for a chat
     cuts = runs.select("chat", "run", scores("seen").alias("scores")).groupBy("chat").agg(
@@ -132,12 +162,24 @@ def format_chat(lines: DataFrame, chat_col: str = "conv_id", order_col: str = "t
         "line", F.get("path", F.col("i") + 1).alias("speaker"), F.get("path", F.col("i")).alias("earlier"))
     role = F.get(F.array(*map(F.lit, ROLES)), F.col("speaker"))
     starts = F.col("speaker") != F.col("earlier")
-    content = F.btrim(F.regexp_replace("text", PREFIX, ""))
+    content = F.when(F.col("by_prefix") & (F.col("speaker") == F.col("marker")), F.regexp_replace("text", PREFIX, "")).otherwise(F.col("text"))
+    content = F.regexp_replace(content, "(?md)" + HEADER, r"\\$1")
     return seen.join(spoken, "line").select(
         F.col("chat").alias(chat_col), F.col("place").alias(order_col), role.alias("role"), starts.alias("starts_turn"),
         F.concat(F.when(starts, F.concat(F.lit("<|"), role, F.lit("|>\n"))).otherwise(""), content, F.lit("\n")).alias("rendered"))
 
 
+def parse_chat(rendered: str) -> list[tuple[str, str]]:
+    """The turns (role, text) of a transcript in canonical form; the lines of a turn are joined by line breaks."""
+    turns: list[tuple[str, list[str]]] = []
+    for line in rendered.split("\n")[:-1]:
+        if re.match(HEADER, line) and not line.startswith("\\"):
+            turns.append((line[2:-2], []))
+        else:
+            turns[-1][1].append(line[1:] if re.match(HEADER, line) else line)
+    return [(role, "\n".join(lines)) for role, lines in turns]
+
+
 def conversation_turns(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Speaker and canonical form of every line of every conversation."""
     return format_chat(table(spark, sf_dir, "conversations"))

@@ -7,13 +7,18 @@ suffixes that begin with it: all its occurrences at once. These edges are
 sorted by position and relaxed: each unit takes its best-ranked edge that joins
 two neighbouring symbols, again and again, until none is left. This is exactly
 the merge order of BPE, so the ids equal those of the sentencepiece library.
+
+Long units, as in scripts without spaces, are cut wherever no piece holds both
+neighbours. What is still long takes its edges from a queue, as one edge a round
+would be slow.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Collection
+from collections.abc import Callable, Collection
 from functools import lru_cache
+from heapq import heapify, heappop, heappush
 
 import numpy as np
 import pandas as pd
@@ -26,7 +31,7 @@ from .shared import table, tokenizer_path
 MODEL = "piece_bpe_32k.model"
 SPACE = "▁"
 UNIT = re.compile(" *[^ ]+| +")
-# Longer units (texts without spaces) take too many rounds; the library encodes them.
+# Longer units are cut, and relaxed by a queue if that leaves them long.
 LONG_UNIT = 200
 # Remembered units of each of two generations; units still in use move on to the younger one.
 UNITS_KEPT = 600_000
@@ -49,7 +54,7 @@ class PieceCodec:
     """Encoder and decoder of a SentencePiece BPE model with byte fallback."""
 
     def __init__(self, path: str):
-        self.library = lib = SentencePieceProcessor(model_file=path)
+        lib = SentencePieceProcessor(model_file=path)
         pieces = [lib.id_to_piece(i) for i in range(lib.get_piece_size())]
         self.bytes_first = lib.piece_to_id("<0x00>")
         normal = [i for i in range(len(pieces)) if not (lib.is_control(i) or lib.is_byte(i) or lib.is_unknown(i))]
@@ -62,11 +67,18 @@ class PieceCodec:
         self.letters = np.zeros((len(long), self.longest), np.int64)
         for row, i in enumerate(long):
             self.letters[row, : self.lengths[row]] = [ord(c) for c in pieces[i]]
+        inner = np.arange(1, self.longest) < self.lengths[:, None]
+        self.joined = np.unique(self.pairs(self.letters.T).T[inner])
         self.units: dict[str, bytes] = {}
         self.older: dict[str, bytes] = {}
         self.as_bytes = [bytes([i - self.bytes_first]) if lib.is_byte(i) else b"" if lib.is_control(i)
                          else " ⁇ ".encode() if lib.is_unknown(i) else p.replace(SPACE, " ").encode() for i, p in enumerate(pieces)]
 
+    @staticmethod
+    def pairs(codes: np.ndarray) -> np.ndarray:
+        """One number for each two neighbouring characters."""
+        return (codes[:-1] << 21) + codes[1:]
+
     def occurrences(self, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Edges (position, rank of the piece) of all pieces in the string, sorted by position."""
         suffixes = suffix_ranks(codes, self.longest)
@@ -122,28 +134,63 @@ class PieceCodec:
             symbol[at] = merged
         return np.flatnonzero(starts[:-1]), symbol
 
-    def add_units(self, units: list[str]) -> None:
+    def relax_long(self, codes: np.ndarray, unit: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The same as :meth:`relax`, with the edges that can be taken in a queue, best first."""
+        position, rank = self.occurrences(codes)
+        edges = dict(zip(zip(position.tolist(), (position + self.lengths[rank]).tolist()), rank.tolist()))
+        queue = [(r, at, end) for (at, end), r in edges.items() if end - at == 2]
+        heapify(queue)
+        # end of the symbol that starts at a place, and start of the one that ends there; -1: no border
+        ends, starts = list(range(1, len(codes) + 1)) + [-1], list(range(-1, len(codes)))
+        symbol = np.full(len(codes), -1)
+        while queue:
+            r, at, end = heappop(queue)
+            middle = ends[at]
+            if not at < middle < end or ends[middle] != end:
+                continue
+            ends[at], ends[middle], starts[end], symbol[at] = end, -1, at, r
+            for edge in ((starts[at], end), (at, ends[end])):
+                if (following := edges.get(edge)) is not None:
+                    heappush(queue, (following, *edge))
+        return np.flatnonzero(np.array(ends[:-1]) >= 0), symbol
+
+    def add_units(self, units: list[str], relax: Callable | None = None) -> None:
         """Encode units and remember them."""
-        text = "\0".join(units) + "\0"
-        codes = np.frombuffer(text.encode("utf-32-le"), "<u4").astype(np.int64)
-        codes[codes == ord(" ")] = ord(SPACE)
-        breaks = codes == 0
+        codes = self.codes("\0".join(units) + "\0")
+        breaks = np.zeros(len(codes), bool)
+        breaks[np.cumsum([len(u) + 1 for u in units]) - 1] = True
         unit = np.cumsum(breaks) - breaks
-        at, symbol = self.relax(codes, unit)
+        at, symbol = (relax or self.relax)(codes, unit)
+        at = at[~breaks[at]]
         ids: list[list[int]] = [[] for _ in units]
         found = np.where(symbol[at] >= 0, self.piece_ids[symbol[at]], -1)
         for n, i, code in zip(unit[at].tolist(), found.tolist(), codes[at].tolist()):
             if i >= 0:
                 ids[n].append(i)
-            elif code:
+            else:
                 known = self.single.get(code)
                 ids[n] += [known] if known is not None else [self.bytes_first + b for b in chr(code).encode()]
         self.units.update((u, np.array(x, "<u4").tobytes()) for u, x in zip(units, ids))
 
     @staticmethod
-    def split(text: str | None) -> list[str]:
-        """Units of a text, each beginning with a space."""
-        return UNIT.findall(" " + text.replace(SPACE, " ")) if text else []
+    def codes(text: str) -> np.ndarray:
+        """Character codes of a text, with space marks for spaces."""
+        codes = np.frombuffer(text.encode("utf-32-le"), "<u4").astype(np.int64)
+        codes[codes == ord(" ")] = ord(SPACE)
+        return codes
+
+    def split(self, text: str | None) -> list[str]:
+        """Units of a text: they begin with a space, but for the parts of long ones."""
+        units = UNIT.findall(" " + text.replace(SPACE, " ")) if text else []
+        if not units or len(max(units, key=len)) <= LONG_UNIT:
+            return units
+        parts = []
+        for u in units:
+            cuts = [0, len(u)]
+            if len(u) > LONG_UNIT:
+                cuts[1:1] = (np.flatnonzero(~np.isin(self.pairs(self.codes(u)), self.joined)) + 1).tolist()
+            parts += [u[a:b] for a, b in zip(cuts, cuts[1:])]
+        return parts
 
     def encode(self, texts: Collection[str | None]) -> list[bytes]:
         """Ids of every text as little-endian 32-bit integers; none for a null or empty text."""
@@ -158,9 +205,8 @@ class PieceCodec:
             if (known := self.older.get(u)) is not None:
                 self.units[u] = known
                 continue
-            if len(u) > LONG_UNIT or "\0" in u:
-                # every unit begins with a space, which the library puts there itself
-                self.units[u] = np.array(self.library.encode(u[1:]), "<u4").tobytes()
+            if len(u) > LONG_UNIT:
+                self.add_units([u], self.relax_long)
                 continue
             new.append(u)
             size += len(u)
