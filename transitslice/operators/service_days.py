@@ -10,6 +10,9 @@ from ..functions.dates import DateWindow, strict_date
 # Day columns of calendar in the order of Spark's weekday numbers (Monday is 0).
 WEEKDAYS = ("monday", "tuesday", "wednesday", "thursday", "friday", "saturday", "sunday")
 
+# Rows of stop_times that one task holds, roughly.
+TASK_ROWS = 1_000_000
+
 
 def running_services(calendar: DataFrame, calendar_dates: DataFrame, window: DateWindow | None = None) -> DataFrame:
     """Distinct (service_id, service_date) on which a service runs, within ``window`` if there is one.
@@ -65,17 +68,22 @@ def stop_levels(stops: DataFrame, stop_times: DataFrame, trips: DataFrame, calen
 
     A call is a place in a running trip's sequence, counted once a date; calls
     after midnight belong to their trip's date. Calls are first counted per stop
-    and set of services, and only these counts meet the dates.
+    and set of services, and only these counts meet the dates. stop_times are
+    dealt out by trip once, to more tasks the more rows there are.
     """
     under = services_of_trips(trips)
     running = running_services(calendar, calendar_dates, window)
     dates = (
         under.select("under").distinct().withColumn("service_id", F.explode("under"))
-        .join(running, "service_id").select("under", "service_date").distinct()
+        .join(running, "service_id").groupBy("under").agg(F.collect_set("service_date").alias("dates"))
     )
-    calls = stop_times.select("stop_id", "trip_id", "stop_sequence").distinct().join(under, "trip_id")
+    tasks = max(int(stop_times.sparkSession.conf.get("spark.sql.shuffle.partitions")), stop_times.count() // TASK_ROWS)
+    places = stop_times.select("stop_id", "trip_id", "stop_sequence").repartition(tasks, "trip_id").distinct()
+    calls = places.join(under.hint("shuffle_hash"), "trip_id")
+    # all counts of a stop in one task, so that it holds the dates of its own stops only
     by_date = (
         calls.groupBy("stop_id", "under").agg(F.count("*").alias("n")).join(dates, "under")
+        .repartition(tasks, "stop_id").select("stop_id", "n", F.explode("dates").alias("service_date"))
         .groupBy("stop_id", "service_date").agg(F.sum("n").alias("n"))
     )
     levels = by_date.groupBy("stop_id").agg(
