@@ -3,15 +3,19 @@
 from __future__ import annotations
 
 import os
+import re
 
 import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
+from feeds import sample
 from tables import data_dir
 from transitslice.errors import FeedIncompleteError
+from transitslice.functions.dates import DateWindow
 from transitslice.jobs import bbox, reports
 from transitslice.operators.reports import required_tables
+from transitslice.operators.service_days import stop_levels
 from transitslice.plans.cuts import cut_by_bbox
 from transitslice.sources.parquet import read_feed_parquet
 
@@ -73,3 +77,11 @@ def test_whole_world_box_keeps_every_trip_with_a_located_stop(spark):
     expected = feed["stop_times"].join(located, "stop_id", "left_semi").select("trip_id").distinct()
     assert seeds.count() == expected.count()
     assert bbox.stops_in_bbox(spark, feed_dir, "-180,-90,180,90").count() == located.distinct().count()
+
+
+def test_counts_of_a_stop_meet_the_dates_in_one_task(spark):
+    """Dealt out by stop and date, or by service, every task would hold nearly all stops on all dates."""
+    feed = sample(spark)
+    levels = stop_levels(*[feed[t] for t in ("stops", "stop_times", "trips", "calendar", "calendar_dates")], DateWindow.parse("20270101", "20271231"))
+    plan = levels._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning(stop_id" in plan and not re.search(r"hashpartitioning\(stop_id#\d+, service_date", plan)
