@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from transitslice.llm import chat_format, masked_lm, packing, piece_codec, quality_knn, quality_rules, simhash, token_counts
+from transitslice.llm.byte_bpe import ByteBpe
 from transitslice.llm.shared import tokenizer_path
 
 ODD = [None, "", " \n\t", "one", "a b c d e " * 30, "É x\x1cy <|endoftext|> ▁ ok", "line\n" * 12, "word" * 900, "a  b\n c ", "日本語 テキスト 😀"]
@@ -91,6 +92,16 @@ def test_near_duplicates_equal_all_pairs_search(spark, docs):
     assert sorted(r[0] for r in kept if r[0] is not None) == sorted(set(group.values()))
 
 
+def test_texts_are_encoded_whole_with_the_ids_of_the_library(monkeypatch):
+    encoder = ByteBpe(tokenizer_path(packing.VOCABULARY))
+    for text in [*filter(None, ODD), "it's  we'll\r\n\t x ", " \u00a0 12½!? <|endoftext|> \n end"]:
+        assert np.frombuffer(encoder.encode(text), "<u4").tolist() == encoder.library.encode(text, add_special_tokens=False).ids
+    asked, ids = [], encoder.ranks.encode_ordinary
+    monkeypatch.setattr(encoder.ranks, "encode_ordinary", lambda text: asked.append(text) or ids(text))
+    encoder.encode("words that were never seen before")
+    assert asked == ["words that were never seen before"]
+
+
 def test_packing_round_trip(spark, docs):
     path = tokenizer_path(packing.VOCABULARY)
     from tokenizers import Tokenizer

@@ -1,26 +1,25 @@
 """Fast byte-level BPE encoding of many texts with a tokenizers vocabulary file.
 
-The split pattern of such vocabularies never joins a character with white space
-that follows it, so a text falls into units - white space and the word after
-it - that encode independently. Units repeat a lot; their ids are remembered.
+Texts are encoded whole, so the cost does not depend on how often words repeat.
+Only texts that hold a special string of the vocabulary fall into units - white
+space and the word after it - of which the tokenizers library encodes those with
+such a string. The split pattern never joins a character with white space that
+follows it, so units encode independently.
 """
 
 from __future__ import annotations
 
 import json
 import re
+import struct
 from functools import lru_cache
 
-import numpy as np
 import tiktoken
 from tokenizers import Tokenizer
 
-SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# The usual pattern of such vocabularies, written so that it never steps back within a word.
+SPLIT = r"""'(?:[sdmt]|ll|ve|re)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s++$|\s+(?!\S)|\s"""
 UNIT = re.compile(r"\s*\S+|\s+")
-# White space before a space: such texts cannot simply be split at spaces.
-DOUBLE = re.compile(r"\s ")
-# Remembered units; at the bound the memory starts afresh.
-UNITS_KEPT = 300_000
 
 
 def byte_of_character() -> dict[str, int]:
@@ -34,20 +33,6 @@ def byte_of_character() -> dict[str, int]:
     return {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(rest)}
 
 
-class Units(dict):
-    """Ids (little-endian 32-bit) of each unit, computed when first asked for."""
-
-    def __init__(self, encode, prefix: str):
-        super().__init__()
-        self.encode, self.prefix = encode, prefix
-
-    def __missing__(self, unit: str) -> bytes:
-        if len(self) >= UNITS_KEPT:
-            self.clear()
-        found = self[unit] = np.array(self.encode(self.prefix + unit), "<u4").tobytes()
-        return found
-
-
 class ByteBpe:
     """Encoder giving the ids of ``Tokenizer.encode(text, add_special_tokens=False)``."""
 
@@ -61,21 +46,22 @@ class ByteBpe:
             bytes(as_byte[c] for c in piece): i for piece, i in content["model"]["vocab"].items() if piece not in self.special
         }
         self.ranks = tiktoken.Encoding("byte-bpe", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
-        self.spaced, self.plain = Units(self.ids, " "), Units(self.ids, "")
 
     def ids(self, text: str) -> list[int]:
-        if any(s in text for s in self.special):
-            return self.library.encode(text, add_special_tokens=False).ids
-        return self.ranks.encode_ordinary(text)
+        if not self.has_special(text):
+            return self.ranks.encode_ordinary(text)
+        ids = []
+        for unit in UNIT.findall(text):
+            ids += self.library.encode(unit, add_special_tokens=False).ids if self.has_special(unit) else self.ranks.encode_ordinary(unit)
+        return ids
+
+    def has_special(self, text: str) -> bool:
+        return any(s in text for s in self.special)
 
     def encode(self, text: str) -> bytes:
         """Ids of a whole text as little-endian 32-bit integers."""
-        if not text:
-            return b""
-        if text[0] == " " or text[-1].isspace() or DOUBLE.search(text):
-            return b"".join(map(self.plain.__getitem__, UNIT.findall(text)))
-        first, *rest = text.split(" ")
-        return self.plain[first] + b"".join(map(self.spaced.__getitem__, rest))
+        ids = self.ids(text)
+        return struct.pack(f"<{len(ids)}I", *ids)
 
 
 @lru_cache(maxsize=2)
