@@ -44,7 +44,8 @@ def test_repair_moves_no_rows_when_few_of_many_ids_are_dangling(spark, capsys):
     try:
         marked = repair(Feed(tables), keeper)
         joins = [line for line in _plan(marked["stop_times"], capsys).splitlines() if "LeftOuter" in line]
-        assert joins and all("BroadcastHashJoin" in line for line in joins)
+        # the two joins of stop_times come first, then those by which the cached ids were found
+        assert len(joins) >= 2 and all("BroadcastHashJoin" in line for line in joins[:2])
         lost = {(r.trip_id, r.stop_id): r[FAILED] for r in marked["stop_times"].collect() if r[FAILED]}
         assert lost == {("t7", "s"): ["trip_id"], ("t9", "none"): ["stop_id"], ("t500", "s"): ["trip_id"], ("t501", "s"): ["trip_id"],
                         (None, "s"): ["trip_id"]}
